@@ -184,7 +184,7 @@ def total_consistency(spark: SparkSession, tables_dir: str, spec: ReportSpec = A
     per_label = rows.groupBy("year", "region").agg(F.max("value").alias("v"))
     members = member_filter(per_label, _regions(spark, tables_dir), on="region", keep=True)
     regional = members.groupBy("year").agg(F.sum("v").alias("regions_sum"),
-                                           F.count(F.lit(1)).alias("n_regions"))
+                                           F.count("v").alias("n_regions"))
     national = (per_label.filter(F.col("region") == spec.national_region)
                 .select("year", F.col("v").alias("national_value")))
     out = national.join(regional, on="year", how="full")
