@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystats.operators import ingest as I
 from tidystats.operators import quality as Q
 from tidystats.operators import versions as V
 from tidystats.operators.relate import attribute_lookup, member_filter, slice_facts
 from tidystats.plans import reports as R
-from tidystats.plans.spec import ARCHIVE, ReportSpec
+from tidystats.plans.spec import ARCHIVE, ARCHIVE_SHEET_PREFIX, ReportSpec
 from tidystats.schemas import FACT_KEY, SERIES_KEY
 from tidystats.sources.tables import read_table
 
@@ -348,3 +349,86 @@ def edition_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FACT_KEY_COLUMNS = FACT_KEY
+
+
+# ---------------------------------------------------------------- ingest
+
+def _sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "sheet_rows")
+
+
+def sheet_inventory(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Every sheet with whether it is a selected, usable data sheet and its row count."""
+    return I.sheet_inventory(_sheet_rows(spark, tables_dir), prefix)
+
+
+def header_align(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Cell positions of the canonical fields for every usable data sheet."""
+    return I.header_align(_sheet_rows(spark, tables_dir), prefix)
+
+
+def value_decode(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Each data row's value cell as a number or a named missing-value flag."""
+    return I.value_decode(_sheet_rows(spark, tables_dir), prefix)
+
+
+def year_decode(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Each data row's year when its text is plainly all digits."""
+    return I.year_decode(_sheet_rows(spark, tables_dir), prefix)
+
+
+def sheet_header_variants(spark: SparkSession, tables_dir: str,
+                          prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Distinct header layouts of the data sheets."""
+    return I.sheet_header_variants(_sheet_rows(spark, tables_dir), prefix)
+
+
+def unparsed_value_texts(spark: SparkSession, tables_dir: str,
+                         prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Distinct value texts that cannot be read as numbers."""
+    return I.unparsed_value_texts(_sheet_rows(spark, tables_dir), prefix)
+
+
+def repeated_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook rows delivered more than once, per workbook and sheet."""
+    return I.repeated_sheet_rows(_sheet_rows(spark, tables_dir))
+
+
+def ingest_quarantine(spark: SparkSession, tables_dir: str,
+                      prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Workbook rows the load leaves out, with the reason."""
+    return I.ingest_quarantine(_sheet_rows(spark, tables_dir), prefix)
+
+
+# ---------------------------------------------------------------- load and store
+
+def etl_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+             prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Load the workbook rows into a fresh fact store and return the stored rows.
+
+    ``out_dir`` defaults to a new folder under the session's shared
+    checkpoint folder.
+    """
+    from tidystats.plans.etl import etl, stored_facts
+    from tidystats.session import work_dir
+    from tidystats.sources.tables import table_path
+    target = out_dir or work_dir(spark, "etl_load")
+    report = etl(spark, table_path(tables_dir, "sheet_rows"), table_path(tables_dir, "regions"),
+                 target, prefix)
+    return stored_facts(spark, report)
+
+
+def region_dimension_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated region dimension (fails on a NULL column or repeated label)."""
+    from tidystats.sources.dimension import dimension_load
+    from tidystats.sources.tables import table_path
+    return dimension_load(spark, table_path(tables_dir, "regions"))
+
+
+def fact_store_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store all observations partitioned by table code and return the row count."""
+    from tidystats.session import work_dir
+    from tidystats.sources.facts import fact_store
+    target = out_dir or work_dir(spark, "fact_store")
+    counts = fact_store(_obs(spark, tables_dir), target)
+    return spark.createDataFrame([(counts["rows"],)], "row_count bigint")
