@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystats.operators import geo as G
 from tidystats.operators import ingest as I
 from tidystats.operators import quality as Q
 from tidystats.operators import versions as V
@@ -432,3 +433,105 @@ def fact_store_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | No
     target = out_dir or work_dir(spark, "fact_store")
     counts = fact_store(_obs(spark, tables_dir), target)
     return spark.createDataFrame([(counts["rows"],)], "row_count bigint")
+
+
+# ---------------------------------------------------------------- maps
+
+def _boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "boundaries")
+
+
+def boundary_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boundary features, one row each, with name and geometry type."""
+    return G.boundary_scan(_boundaries(spark, tables_dir))
+
+
+def feature_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exterior rings of every boundary feature."""
+    return G.feature_rings(_boundaries(spark, tables_dir))
+
+
+def label_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label position of every mapped region."""
+    return G.label_points(_boundaries(spark, tables_dir), _regions(spark, tables_dir))
+
+
+def boundary_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounding box of all outlines and its middle latitude."""
+    return G.boundary_extent(_boundaries(spark, tables_dir))
+
+
+def boundary_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boundary features that cannot be mapped or drawn, with reasons."""
+    return G.boundary_issues(_boundaries(spark, tables_dir), _regions(spark, tables_dir))
+
+
+def map_metric(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Bed rate, display name and colour-scale value for every boundary feature."""
+    obs = _obs(spark, tables_dir)
+    regions = _regions(spark, tables_dir)
+    cap = R.capacity(obs, regions, spec, spec.report_year)
+    return G.feature_metric_join(_boundaries(spark, tables_dir), regions, cap, "beds_per_100k")
+
+
+# ---------------------------------------------------------------- files and SQL
+
+def result_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Write the capacity report as CSV and return it read back with its schema."""
+    from tidystats.session import work_dir
+    from tidystats.sources.results import read_result_csv, result_csv
+    report = capacity_by_region(spark, tables_dir, spec)
+    path = f"{out_dir or work_dir(spark, 'result_csv')}/capacity_by_region"
+    result_csv(report, path)
+    back = read_result_csv(spark, path, report.schema)
+    return back.orderBy(F.col("beds_per_100k").desc_nulls_last(), F.col("code").asc())
+
+
+def findings_json_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Write the headline findings as nested JSON and return them read back flat."""
+    from tidystats.session import work_dir
+    from tidystats.sources.results import findings_json, read_findings_json
+    found = headline_findings(spark, tables_dir, spec)
+    path = f"{out_dir or work_dir(spark, 'findings_json')}/findings"
+    findings_json(found, path)
+    return read_findings_json(spark, path, found.schema)
+
+
+def analysis_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Compute and write the three reports and the findings; one row per result."""
+    from tidystats.plans.export import analysis_export as export
+    from tidystats.session import work_dir
+    return export(spark, _obs(spark, tables_dir), _regions(spark, tables_dir),
+                  out_dir or work_dir(spark, "analysis_export"), spec)
+
+
+# A question users commonly ask of the stored facts, used when no SQL is given:
+# values and regions per table for the member regions, with their population.
+DEFAULT_FACT_SQL = """
+SELECT o.table_code, count(*) AS n_rows, count(o.value) AS n_values,
+       count(DISTINCT o.region) AS n_regions, sum(DISTINCT r.population) AS population_covered
+FROM observations o JOIN regions r ON o.region = r.region
+GROUP BY o.table_code
+"""
+
+
+def sql_over_facts(spark: SparkSession, tables_dir: str, sql: str | None = None) -> DataFrame:
+    """Answer a SQL query over the facts (``observations``) and the dimension (``regions``)."""
+    from tidystats.sources.tables import table_path
+    return fact_query(spark, table_path(tables_dir, "observations"),
+                      table_path(tables_dir, "regions"), sql or DEFAULT_FACT_SQL)
+
+
+def fact_query(spark: SparkSession, facts_path: str, regions_path: str, sql: str) -> DataFrame:
+    """Run ``sql`` with the stored facts and dimension registered as views.
+
+    ``facts_path`` may be an archive table or a store written by the load
+    (partitioned by table code); the dimension is read with its schema.
+    """
+    from tidystats.schemas import REGIONS
+    spark.read.parquet(facts_path).createOrReplaceTempView("observations")
+    spark.read.schema(REGIONS).parquet(regions_path).createOrReplaceTempView("regions")
+    return spark.sql(sql)
