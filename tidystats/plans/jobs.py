@@ -535,3 +535,55 @@ def fact_query(spark: SparkSession, facts_path: str, regions_path: str, sql: str
     spark.read.parquet(facts_path).createOrReplaceTempView("observations")
     spark.read.schema(REGIONS).parquet(regions_path).createOrReplaceTempView("regions")
     return spark.sql(sql)
+
+
+# ---------------------------------------------------------------- streams
+
+def incremental_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Stream the workbook rows into a fresh fact store and return what it holds."""
+    from tidystats.session import work_dir
+    from tidystats.sources.tables import table_path
+    from tidystats.streaming import ingest as S
+    base = out_dir or work_dir(spark, "incremental_ingest")
+    S.incremental_ingest(spark, table_path(tables_dir, "sheet_rows"),
+                         table_path(tables_dir, "regions"), f"{base}/store",
+                         f"{base}/checkpoint", prefix)
+    return S.stored_facts(spark, f"{base}/store")
+
+
+def arrival_load_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Stream the workbook rows and return per-workbook load counts."""
+    from tidystats.session import work_dir
+    from tidystats.sources.tables import table_path
+    from tidystats.streaming import ingest as S
+    base = out_dir or work_dir(spark, "arrival_load_counts")
+    S.arrival_load_counts(spark, table_path(tables_dir, "sheet_rows"), f"{base}/counts",
+                          f"{base}/checkpoint", prefix)
+    return S.load_counts(spark, f"{base}/counts")
+
+
+def streaming_fact_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Stream the workbook rows into the current facts, newest publication winning."""
+    from tidystats.session import work_dir
+    from tidystats.sources.tables import table_path
+    from tidystats.streaming import merge as M
+    base = out_dir or work_dir(spark, "streaming_fact_merge")
+    releases = read_table(spark, tables_dir, "releases")
+    M.streaming_fact_merge(spark, table_path(tables_dir, "sheet_rows"), releases,
+                           f"{base}/store", f"{base}/checkpoint", prefix)
+    return M.merged_facts(spark, _obs(spark, tables_dir), releases, f"{base}/store")
+
+
+def weekly_release_arrivals(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Stream the release catalogue and return deliveries per arrival week."""
+    from tidystats.session import work_dir
+    from tidystats.sources.tables import table_path
+    from tidystats.streaming import releases as W
+    base = out_dir or work_dir(spark, "weekly_release_arrivals")
+    W.weekly_release_arrivals(spark, table_path(tables_dir, "releases"), f"{base}/weeks",
+                              f"{base}/checkpoint")
+    return W.weekly_arrivals(spark, f"{base}/weeks")
