@@ -509,10 +509,10 @@ def analysis_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 # A question users commonly ask of the stored facts, used when no SQL is given:
-# values and regions per table for the member regions, with their population.
+# rows, values and member regions with facts per statistical table.
 DEFAULT_FACT_SQL = """
 SELECT o.table_code, count(*) AS n_rows, count(o.value) AS n_values,
-       count(DISTINCT o.region) AS n_regions, sum(DISTINCT r.population) AS population_covered
+       count(DISTINCT o.region) AS n_regions
 FROM observations o JOIN regions r ON o.region = r.region
 GROUP BY o.table_code
 """
