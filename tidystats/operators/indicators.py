@@ -219,14 +219,39 @@ def rebase_index(df: DataFrame, order: str, cols: Mapping[str, str],
 
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
-              out: str = "position") -> DataFrame:
+              out: str = "position", partitions: int | None = None) -> DataFrame:
     """Gapless 1-based position within each group by the given ordering.
 
     The ordering must be total (end it with a unique tie-break) so positions
-    are deterministic.
+    are deterministic. A window partitioned by the group would sort a whole
+    group in one task; instead the rows are range-partitioned on
+    ``(by, order)``, so a large group spreads over many tasks. Each row's
+    position is its rank inside its partition (consecutive ids after the
+    sort) plus the number of rows of the same group in earlier partitions,
+    taken from a per-(partition, group) count table whose size is bounded by
+    the number of partitions plus the number of groups. Building the plan
+    runs one job, which writes the sorted rows to the checkpoint folder.
     """
-    w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-    return df.withColumn(out, F.row_number().over(w))
+    by = list(by)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c).asc() for c in by] + list(order)
+    # Checkpointed once (to the shared checkpoint folder) so the counts and
+    # the rows they are joined back to see the same range partitions.
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("__part", F.spark_partition_id())
+              .withColumn("__id", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    stats = ranged.groupBy("__part", *by).agg(F.min("__id").alias("__first"),
+                                              F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    stats = stats.select(F.col("__part").alias("__spart"),
+                         *[F.col(c).alias(f"__s_{c}") for c in by], "__first", "__before")
+    cond = [ranged["__part"] == stats["__spart"]] + [ranged[c].eqNullSafe(stats[f"__s_{c}"])
+                                                      for c in by]
+    joined = ranged.join(stats, on=cond, how="inner")
+    pos = (F.col("__id") - F.col("__first") + 1 + F.col("__before")).cast("int")
+    return joined.select(*df.columns, pos.alias(out))
 
 
 def ordered_result(df: DataFrame, col: str, descending: bool = False,
