@@ -1,7 +1,8 @@
 """Text cleaning with Unicode white space.
 
-``F.trim`` only removes ASCII spaces; spreadsheet text also carries tabs,
-line breaks and no-break spaces, so trimming uses an explicit class.
+``F.trim`` without arguments only removes ASCII spaces; spreadsheet text also
+carries tabs, line breaks and no-break spaces, so trimming names every white
+space character explicitly.
 """
 
 from pyspark.sql import Column
@@ -12,18 +13,18 @@ from pyspark.sql import functions as F
 # record and unit separators, space, next line, no-break space, ogham space
 # mark, en quad to hair space, line separator, paragraph separator, narrow
 # no-break space, medium mathematical space and ideographic space.
-WHITE_SPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r\\x1C\\x1D\\x1E\\x1F \\x85\\xA0\\u1680"
-    "\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
-)
-
-_TRIM_PATTERN = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def utrim(c) -> Column:
-    """Strip leading and trailing Unicode white space; NULL stays NULL."""
+    """Strip leading and trailing Unicode white space; NULL stays NULL.
+
+    A set-based trim (no regular expression), evaluated in generated code.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _TRIM_PATTERN, "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c) -> Column:

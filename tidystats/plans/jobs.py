@@ -355,7 +355,8 @@ FACT_KEY_COLUMNS = FACT_KEY
 # ---------------------------------------------------------------- ingest
 
 def _sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sheet_rows")
+    from tidystats.sources.tables import spread
+    return spread(read_table(spark, tables_dir, "sheet_rows"))
 
 
 def sheet_inventory(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:

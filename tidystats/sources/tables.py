@@ -15,3 +15,19 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Scan table ``name`` with its declared schema (no inference)."""
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least the default parallelism.
+
+    A table stored as one unsplittable file is scanned by a single task,
+    which then runs every row-level expression alone. When the scan yields
+    fewer partitions than the cluster's default parallelism, the rows are
+    redistributed round-robin (not by a key, so a heavily repeated key does
+    not land in one task). A large input already has enough partitions and
+    is returned unchanged.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
