@@ -18,6 +18,7 @@ from tidystats.plans.spec import ARCHIVE_SHEET_PREFIX
 from tidystats.schemas import FACT_COLUMNS, FACTS, SHEET_ROWS
 from tidystats.sources.dimension import dimension_load
 from tidystats.sources.facts import dimension_store
+from tidystats.sources.tables import spread
 from tidystats.streaming.common import read_batches, run_stream, stream_source, write_batch
 from pyspark.sql import types as T
 
@@ -50,7 +51,7 @@ def incremental_ingest(spark: SparkSession, source: str, regions_path: str, stor
     rows = stream_source(spark, source, SHEET_ROWS, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        facts = tidy_observations(batch, prefix).persist()
+        facts = tidy_observations(spread(batch), prefix).persist()
         write_batch(facts, f"{store}/facts", batch_id, ("table_code",))
         write_batch(workbook_counts(facts), f"{store}/load_counts", batch_id)
         facts.unpersist()
@@ -71,7 +72,7 @@ def arrival_load_counts(spark: SparkSession, source: str, out_dir: str, checkpoi
     rows = stream_source(spark, source, SHEET_ROWS, max_files_per_trigger)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        write_batch(workbook_counts(tidy_observations(batch, prefix)), out, batch_id)
+        write_batch(workbook_counts(tidy_observations(spread(batch), prefix)), out, batch_id)
 
     return run_stream(rows, count, checkpoint, available_now=available_now)
 

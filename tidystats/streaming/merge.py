@@ -18,6 +18,7 @@ from tidystats.operators.ingest import tidy_observations
 from tidystats.operators.versions import current_facts, source_published
 from tidystats.plans.spec import ARCHIVE_SHEET_PREFIX
 from tidystats.schemas import FACT_KEY, SHEET_ROWS
+from tidystats.sources.tables import spread
 from tidystats.streaming.common import read_batches, run_stream, stream_source, write_batch
 
 MERGE_COLUMNS = [*FACT_KEY, "value", "value_flag", "source_path", "row_no"]
@@ -46,7 +47,7 @@ def streaming_fact_merge(spark: SparkSession, source: str, releases: DataFrame,
     out = f"{store_dir.rstrip('/')}/changes"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        facts = tidy_observations(batch, prefix).select(*MERGE_COLUMNS)
+        facts = tidy_observations(spread(batch), prefix).select(*MERGE_COLUMNS)
         winners = current_facts(facts, published).select(*MERGE_COLUMNS)
         write_batch(winners, out, batch_id, ("table_code",))
 
