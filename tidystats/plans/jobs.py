@@ -588,3 +588,69 @@ def weekly_release_arrivals(spark: SparkSession, tables_dir: str,
     W.weekly_release_arrivals(spark, table_path(tables_dir, "releases"), f"{base}/weeks",
                               f"{base}/checkpoint")
     return W.weekly_arrivals(spark, f"{base}/weeks")
+
+
+# ---------------------------------------------------------------- further reports
+
+def region_share_of_national(spark: SparkSession, tables_dir: str,
+                             spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Each member region's count as a share of the national figure.
+
+    For every count measure (unit ``Anzahl``), breakdown and non-NULL year:
+    the region's largest value, the national total's largest value and the
+    share in percent (two decimals, halves away from zero; NULL when either
+    value is NULL or the national value is 0). Shows which regions carry a
+    national figure and whether regions add up to it.
+    """
+    from tidystats.functions.numeric import round_half_up, safe_div
+    key = ["table_code", "dimension_1", "dimension_2", "measure", "year"]
+    rows = slice_facts(_obs(spark, tables_dir), unit=spec.count_unit).filter(
+        F.col("year").isNotNull())
+    per_label = rows.groupBy(*key, "region").agg(F.max("value").alias("value"))
+    national = (per_label.filter(F.col("region") == spec.national_region)
+                .select(*[F.col(k).alias(f"n_{k}") for k in key],
+                        F.col("value").alias("national_value")))
+    regional = per_label.join(_regions(spark, tables_dir).select("region", "code"),
+                              on="region", how="inner")
+    cond = [regional[k].eqNullSafe(national[f"n_{k}"]) for k in key]
+    joined = regional.join(national, on=cond, how="left")
+    share = round_half_up(safe_div(F.col("value") * 100.0, F.col("national_value")), 2)
+    return joined.select(*key, "code", "value", "national_value", share.alias("share_pct"))
+
+
+def measure_unit_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures reported under more than one unit within a table.
+
+    Such measures cannot be compared across rows without first pinning the
+    unit. Lists the distinct non-NULL units in order, whether a NULL unit
+    also occurs, and the number of rows. The per-unit counts are combined
+    map-side; the unit list of a measure is bounded by its distinct units.
+    """
+    per_unit = _obs(spark, tables_dir).groupBy("table_code", "measure", "unit").agg(
+        F.count(F.lit(1)).alias("__n"))
+    per_measure = per_unit.groupBy("table_code", "measure").agg(
+        F.count(F.lit(1)).alias("n_units"),
+        F.array_sort(F.collect_list("unit")).alias("units"),
+        F.max(F.col("unit").isNull()).alias("has_null_unit"),
+        F.sum("__n").alias("n_rows"))
+    return per_measure.filter(F.col("n_units") > 1)
+
+
+def flag_share_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of flagged values per table and release edition, against the edition before.
+
+    An edition that suppresses more cells than its predecessor shows a
+    positive change. Workbooks missing from the release catalogue are
+    ignored. The window runs per table over its editions only.
+    """
+    from pyspark.sql import Window
+    editions = V.source_editions(read_table(spark, tables_dir, "releases"))
+    tagged = _obs(spark, tables_dir).join(editions, on="source_path", how="inner")
+    per = tagged.groupBy("table_code", "edition").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("value").isNull()).alias("n_flagged"))
+    per = per.withColumn("flagged_share", F.col("n_flagged") / F.col("n_rows"))
+    w = Window.partitionBy("table_code").orderBy("edition")
+    return per.select("table_code", "edition", "n_rows", "n_flagged", "flagged_share",
+                      F.lag("edition").over(w).alias("prev_edition"),
+                      (F.col("flagged_share") - F.lag("flagged_share").over(w)).alias("change"))
