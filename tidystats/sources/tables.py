@@ -27,7 +27,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     not land in one task). A large input already has enough partitions and
     is returned unchanged.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the plan as it is.
+        return df
+    if have >= want:
         return df
     return df.repartition(want)
