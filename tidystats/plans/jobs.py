@@ -49,10 +49,7 @@ def staffing_by_region(spark: SparkSession, tables_dir: str, spec: ReportSpec =
 
 
 def _three_reports(spark, tables_dir, spec):
-    obs = _obs(spark, tables_dir)
-    regions = _regions(spark, tables_dir)
-    return (R.national_trends(obs, spec), R.capacity(obs, regions, spec, spec.report_year),
-            R.staffing(obs, regions, spec, spec.report_year))
+    return R.report_year_tables(_obs(spark, tables_dir), _regions(spark, tables_dir), spec)
 
 
 def headline_findings(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:
@@ -123,10 +120,8 @@ def approx_rate_quantiles(spark: SparkSession, tables_dir: str, spec: ReportSpec
 
 def region_league(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:
     """League tables of the three map metrics."""
-    obs = _obs(spark, tables_dir)
-    regions = _regions(spark, tables_dir)
-    return R.region_league(R.capacity(obs, regions, spec, spec.report_year),
-                           R.staffing(obs, regions, spec, spec.report_year))
+    _, cap, staff = _three_reports(spark, tables_dir, spec)
+    return R.region_league(cap, staff)
 
 
 def median_split_staffing(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:

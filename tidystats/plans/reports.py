@@ -29,7 +29,6 @@ from tidystats.operators.indicators import (
 )
 from tidystats.operators.relate import (
     dimension_join,
-    drill_across,
     measure_pivot,
     melt_series,
     slice_facts,
@@ -70,15 +69,42 @@ def _capacity_pivot(obs: DataFrame, spec: ReportSpec, keys: list[str],
     return measure_pivot(rows, keys, spec.capacity_measures)
 
 
+def regional_pivot(obs: DataFrame, spec: ReportSpec = ARCHIVE, year: int | None = None) -> DataFrame:
+    """Capacity and staff measures per region label (and year) in one pass.
+
+    One scan of the bed and staff tables pinned to the all-facilities total,
+    one aggregation: each measure is the largest value of its label in its
+    table, and ``has_capacity`` / ``has_staff`` tell whether the label has
+    any row in each table. Capacity and staffing reports both derive from
+    this single aggregate, so a plan that needs both shuffles once.
+    """
+    keys = ["region"] if year is not None else ["year", "region"]
+    preds = {"table_code": [spec.capacity_table, spec.staffing_table],
+             "dimension_1": spec.total_pin}
+    if year is not None:
+        preds["year"] = year
+    rows = slice_facts(obs, **preds)
+    if year is None:
+        rows = rows.filter(F.col("year").isNotNull())
+    in_cap = F.col("table_code") == spec.capacity_table
+    in_staff = F.col("table_code") == spec.staffing_table
+    aggs = [F.max(F.when(in_cap & (F.col("measure") == label), F.col("value"))).alias(alias)
+            for alias, label in spec.capacity_measures.items()]
+    aggs += [F.max(F.when(in_staff & (F.col("measure") == label), F.col("value"))).alias(alias)
+             for alias, label in spec.staffing_measures.items()]
+    aggs += [F.max(in_cap).alias("has_capacity"), F.max(in_staff).alias("has_staff")]
+    return rows.groupBy(*keys).agg(*aggs)
+
+
 def capacity(obs: DataFrame, regions: DataFrame, spec: ReportSpec = ARCHIVE,
-             year: int | None = None) -> DataFrame:
+             year: int | None = None, pivot: DataFrame | None = None) -> DataFrame:
     """Regional capacity with per-100,000 rates.
 
     With ``year`` the report year only (no year column); without it every
-    non-NULL year, keyed by (year, code).
+    non-NULL year, keyed by (year, code). ``pivot`` reuses a
+    :func:`regional_pivot` already built for the same year.
     """
-    keys = ["region"] if year is not None else ["year", "region"]
-    wide = _capacity_pivot(obs, spec, keys, year)
+    wide = (pivot if pivot is not None else regional_pivot(obs, spec, year)).filter("has_capacity")
     joined = dimension_join(wide, regions.select("region", "code", "name_en", "population"))
     rated = per_capita_rate(joined, {"beds_per_100k": "beds", "icu_beds_per_100k": "icu_beds"},
                             per=spec.per_inhabitants)
@@ -96,21 +122,11 @@ def capacity_by_region(obs: DataFrame, regions: DataFrame, spec: ReportSpec = AR
 
 
 def staffing(obs: DataFrame, regions: DataFrame, spec: ReportSpec = ARCHIVE,
-             year: int | None = None) -> DataFrame:
+             year: int | None = None, pivot: DataFrame | None = None) -> DataFrame:
     """Staff counts, beds and nursing ratios per region with rows in both slices."""
-    keys = ["region"] if year is not None else ["year", "region"]
-    preds = {"table_code": spec.staffing_table, "dimension_1": spec.total_pin}
-    if year is not None:
-        preds["year"] = year
-    staff_rows = slice_facts(obs, **preds)
-    if year is None:
-        staff_rows = staff_rows.filter(F.col("year").isNotNull())
-    staff = measure_pivot(staff_rows, keys, spec.staffing_measures)
-    beds = _capacity_pivot(obs, spec, keys, year).select(*keys, "beds")
-    dim = regions.select("region", "code", "name_en")
-    on = keys
-    joined = drill_across(staff, [beds], on=on)
-    joined = joined.join(dim, on="region", how="inner")
+    wide = (pivot if pivot is not None else regional_pivot(obs, spec, year)).filter(
+        F.col("has_capacity") & F.col("has_staff"))
+    joined = wide.join(regions.select("region", "code", "name_en"), on="region", how="inner")
     rated = ratio_pair(joined, "fte_nursing", "beds", "nursing_fte_per_bed",
                        "beds_per_nursing_fte")
     lead = [] if year is not None else ["year"]
@@ -126,6 +142,14 @@ def staffing_by_region(obs: DataFrame, regions: DataFrame, spec: ReportSpec = AR
     return out.orderBy(F.col("nursing_fte_per_bed").desc_nulls_last(), F.col("code").asc())
 
 
+def report_year_tables(obs: DataFrame, regions: DataFrame, spec: ReportSpec = ARCHIVE):
+    """National trends, report-year capacity and staffing sharing one regional pivot."""
+    pivot = regional_pivot(obs, spec, spec.report_year)
+    return (national_trends(obs, spec),
+            capacity(obs, regions, spec, spec.report_year, pivot),
+            staffing(obs, regions, spec, spec.report_year, pivot))
+
+
 FINDINGS_COLUMNS = [
     "first_year", "last_year",
     "hospitals_first", "hospitals_last", "hospitals_pct_change",
