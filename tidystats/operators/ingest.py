@@ -48,6 +48,25 @@ def table_code_of(sheet: Column | str) -> Column:
     return F.replace(s, F.lit("csv-"), F.lit(""))
 
 
+def sheet_select(rows: DataFrame, prefix: str) -> DataFrame:
+    """Rows of data sheets only, with their table code (every ``csv-`` removed)."""
+    return (rows.filter(is_selected("sheet", prefix))
+            .withColumn("table_code", table_code_of("sheet")))
+
+
+def text_clean(df: DataFrame, cols: list[str], blank_as_null: bool = False) -> DataFrame:
+    """Trim Unicode white space from ``cols``.
+
+    NULL becomes ``''``; with ``blank_as_null`` a blank value becomes NULL
+    instead (as for the breakdown columns).
+    """
+    out = df
+    for c in cols:
+        t = F.coalesce(utrim(c), F.lit(""))
+        out = out.withColumn(c, F.when(t != "", t) if blank_as_null else t)
+    return out
+
+
 def header_names(cells: Column | str = "cells") -> Column:
     """Header cell texts trimmed of Unicode white space, NULL text kept."""
     c = F.col(cells) if isinstance(cells, str) else cells
