@@ -84,6 +84,11 @@ def test_fact_merge_matches_batch_upsert(spark, sf0001, scratch, landed):
     union = obs.select(*FACT_COLUMNS).unionByName(tidy_observations(rows, P).select(*FACT_COLUMNS))
     expected = release_upsert(union, releases)
     assert _bag(got, cols) == _bag(expected, cols)
+    # compacting folds the batches into a new base; reading from it gives the same facts
+    last = M.compact(spark, obs, releases, store, f"{scratch}/fm-base")
+    base = spark.read.parquet(f"{scratch}/fm-base")
+    again = M.merged_facts(spark, base, releases, store, after_batch=last)
+    assert _bag(again, cols) == _bag(expected, cols)
 
 
 def test_weekly_arrivals_count_late_rows(spark, sf001, scratch):

@@ -12,6 +12,7 @@ starting facts and every stored batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidystats.operators.ingest import tidy_observations
@@ -19,7 +20,8 @@ from tidystats.operators.versions import current_facts, source_published
 from tidystats.plans.spec import ARCHIVE_SHEET_PREFIX
 from tidystats.schemas import FACT_KEY, SHEET_ROWS
 from tidystats.sources.tables import spread
-from tidystats.streaming.common import read_batches, run_stream, stream_source, write_batch
+from tidystats.streaming.common import (BATCH_COLUMN, read_batches, run_stream, stream_source,
+                                        write_batch)
 
 MERGE_COLUMNS = [*FACT_KEY, "value", "value_flag", "source_path", "row_no"]
 
@@ -55,8 +57,31 @@ def streaming_fact_merge(spark: SparkSession, source: str, releases: DataFrame,
 
 
 def merged_facts(spark: SparkSession, base: DataFrame, releases: DataFrame,
-                 store_dir: str) -> DataFrame:
-    """Current facts over the starting facts and every merged batch."""
+                 store_dir: str, after_batch: int | None = None) -> DataFrame:
+    """Current facts over the starting facts and every merged batch.
+
+    With ``after_batch`` only later batches are merged (the base already
+    holds the earlier ones, see :func:`compact`).
+    """
     changes = read_batches(spark, f"{store_dir.rstrip('/')}/changes", WINNERS)
+    if after_batch is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) > after_batch)
     everything = base.select(*MERGE_COLUMNS).unionByName(changes.select(*MERGE_COLUMNS))
     return current_facts(everything, source_published(releases))
+
+
+def compact(spark: SparkSession, base: DataFrame, releases: DataFrame, store_dir: str,
+            out_path: str) -> int:
+    """Write the current facts as a new base table at ``out_path``; return the last merged batch.
+
+    Reading then merges only the compacted base and batches after the
+    returned one (``merged_facts(..., after_batch=...)``), so the work of a
+    read stays bounded as batches accumulate. The old batches are left in
+    place; the caller removes them once readers use the new base.
+    """
+    changes = read_batches(spark, f"{store_dir.rstrip('/')}/changes", WINNERS)
+    last = changes.agg(F.max(BATCH_COLUMN)).first()[0]
+    current = merged_facts(spark, base, releases, store_dir)
+    (current.select(*MERGE_COLUMNS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("table_code").parquet(out_path))
+    return -1 if last is None else int(last)
