@@ -59,3 +59,14 @@ def test_positions_split_a_hot_group(spark):
     key = lambda r: (r[0] is None, r[0] or 0, r[1])
     assert sorted(map(tuple, got.select("g", "code", "position").collect()), key=key) == \
         sorted(map(tuple, brute.select("g", "code", "position").collect()), key=key)
+
+
+def test_positions_without_groups(spark):
+    # one league over all rows, spread over many range partitions, with tied values
+    df = spark.range(0, 3000).select((F.col("id") % 7).cast("double").alias("v"),
+                                     F.col("id").alias("code"))
+    order = [F.col("v").desc(), F.col("code").asc()]
+    got = positions(df, [], order, partitions=12)
+    brute = df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    assert sorted(map(tuple, got.select("code", "position").collect())) == \
+        sorted(map(tuple, brute.select("code", "position").collect()))

@@ -649,3 +649,30 @@ def flag_share_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.select("table_code", "edition", "n_rows", "n_flagged", "flagged_share",
                       F.lag("edition").over(w).alias("prev_edition"),
                       (F.col("flagged_share") - F.lag("flagged_share").over(w)).alias("change"))
+
+
+def staffing_by_ownership_ratios(spark: SparkSession, tables_dir: str,
+                                 spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Report-year nursing FTE per bed and beds per nursing FTE for every facility breakdown.
+
+    Beds and nursing staff of the same region and breakdown (``dimension_1``,
+    NULL its own group) come from one aggregate over both tables; groups
+    present in only one table, and labels outside the region dimension, are
+    left out. Ratios round halves away from zero to 3 and 2 decimals.
+    """
+    return R.staffing_ratios_by_breakdown(_obs(spark, tables_dir), _regions(spark, tables_dir),
+                                          spec)
+
+
+def region_change_league(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE,
+                         from_year: int | None = None, to_year: int | None = None) -> DataFrame:
+    """Regions ranked by the change of beds per 100,000 between two years.
+
+    ``to_year`` defaults to the report year and ``from_year`` to the year
+    before it; pass both for a longer span. The year filter reaches the scan,
+    so only the two years are aggregated.
+    """
+    end = spec.report_year if to_year is None else to_year
+    start = end - 1 if from_year is None else from_year
+    cap_years = R.capacity(_obs(spark, tables_dir), _regions(spark, tables_dir), spec, None)
+    return R.region_change_league(cap_years, start, end)

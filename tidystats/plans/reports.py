@@ -69,7 +69,8 @@ def _capacity_pivot(obs: DataFrame, spec: ReportSpec, keys: list[str],
     return measure_pivot(rows, keys, spec.capacity_measures)
 
 
-def regional_pivot(obs: DataFrame, spec: ReportSpec = ARCHIVE, year: int | None = None) -> DataFrame:
+def regional_pivot(obs: DataFrame, spec: ReportSpec = ARCHIVE, year: int | None = None,
+                   by_breakdown: bool = False) -> DataFrame:
     """Capacity and staff measures per region label (and year) in one pass.
 
     One scan of the bed and staff tables pinned to the all-facilities total,
@@ -77,10 +78,18 @@ def regional_pivot(obs: DataFrame, spec: ReportSpec = ARCHIVE, year: int | None
     table, and ``has_capacity`` / ``has_staff`` tell whether the label has
     any row in each table. Capacity and staffing reports both derive from
     this single aggregate, so a plan that needs both shuffles once.
+
+    With ``by_breakdown`` the total is not pinned and every facility
+    breakdown (``dimension_1``, NULL its own group) gets its own row. The two
+    tables share their breakdown labels, so this pairs beds and staff of the
+    same breakdown without a join.
     """
     keys = ["region"] if year is not None else ["year", "region"]
-    preds = {"table_code": [spec.capacity_table, spec.staffing_table],
-             "dimension_1": spec.total_pin}
+    if by_breakdown:
+        keys.append("dimension_1")
+    preds = {"table_code": [spec.capacity_table, spec.staffing_table]}
+    if not by_breakdown:
+        preds["dimension_1"] = spec.total_pin
     if year is not None:
         preds["year"] = year
     rows = slice_facts(obs, **preds)
@@ -142,6 +151,24 @@ def staffing_by_region(obs: DataFrame, regions: DataFrame, spec: ReportSpec = AR
     return out.orderBy(F.col("nursing_fte_per_bed").desc_nulls_last(), F.col("code").asc())
 
 
+def staffing_ratios_by_breakdown(obs: DataFrame, regions: DataFrame, spec: ReportSpec = ARCHIVE,
+                                 year: int | None = None) -> DataFrame:
+    """Report-year nursing staff per bed for the total and every facility breakdown.
+
+    One row per member region and breakdown with rows in both the bed and the
+    staff table. The ratios come from the unrounded inputs, as in
+    :func:`staffing`.
+    """
+    yr = spec.report_year if year is None else year
+    wide = regional_pivot(obs, spec, yr, by_breakdown=True).filter(
+        F.col("has_capacity") & F.col("has_staff"))
+    joined = dimension_join(wide, regions.select("region", "code"))
+    rated = ratio_pair(joined, "fte_nursing", "beds", "nursing_fte_per_bed",
+                       "beds_per_nursing_fte")
+    return rated.select("code", "dimension_1", "beds", "fte_nursing", "nursing_fte_per_bed",
+                        "beds_per_nursing_fte")
+
+
 def report_year_tables(obs: DataFrame, regions: DataFrame, spec: ReportSpec = ARCHIVE):
     """National trends, report-year capacity and staffing sharing one regional pivot."""
     pivot = regional_pivot(obs, spec, spec.report_year)
@@ -269,6 +296,30 @@ def league_movement(cap_years: DataFrame) -> DataFrame:
                       (F.col("prev_position") - F.col("position")).cast("int").alias("moved"))
 
 
+def region_change_league(cap_years: DataFrame, from_year: int, to_year: int) -> DataFrame:
+    """Change of beds per 100,000 per region between two years, ranked by the change.
+
+    Only regions with a rate in both years take part. ``change`` is the
+    difference of the published (rounded) rates to one decimal, halves away
+    from zero; ``pct_change`` follows the headline rule (halves to even, 0.0
+    for a zero base). Position 1 is the largest increase, ties by code.
+    """
+    rate = F.col("beds_per_100k")
+    rows = cap_years.filter(F.col("year").isin(from_year, to_year) & rate.isNotNull())
+    pair = rows.groupBy("code", "name_en").agg(
+        F.max(F.when(F.col("year") == from_year, rate)).alias("rate_from"),
+        F.max(F.when(F.col("year") == to_year, rate)).alias("rate_to"))
+    both = pair.filter(F.col("rate_from").isNotNull() & F.col("rate_to").isNotNull())
+    changed = both.select(
+        "code", "name_en", "rate_from", "rate_to",
+        F.round(F.col("rate_to") - F.col("rate_from"), 1).alias("change"),
+        pct_change(F.col("rate_from"), F.col("rate_to")).alias("pct_change"))
+    ranked = positions(changed, [], [F.col("change").desc(), F.col("code").asc()])
+    return ranked.select("code", "name_en", F.lit(from_year).alias("from_year"),
+                         F.lit(to_year).alias("to_year"), "rate_from", "rate_to", "change",
+                         "pct_change", F.col("position").cast("int"))
+
+
 def region_league(cap: DataFrame, staff: DataFrame) -> DataFrame:
     """Leagues of the three map metrics: gapless positions, value descending."""
     parts = [
