@@ -70,3 +70,19 @@ def test_positions_without_groups(spark):
     brute = df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     assert sorted(map(tuple, got.select("code", "position").collect())) == \
         sorted(map(tuple, brute.select("code", "position").collect()))
+
+
+def test_sheet_headers_are_the_broadcast_side(spark, sf001):
+    from tidystats.operators.ingest import tidy_observations
+    rows = spark.read.parquet(f"{sf001}/sheet_rows.parquet")
+    plan = _plan(tidy_observations(rows, "csv-47310-"))
+    join = [line for line in plan.splitlines() if "BroadcastHashJoin" in line][0]
+    # the data rows (left) stream through; the one-row-per-sheet layout is built
+    assert "BuildRight" in join
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from tidystats.operators.relate import broadcast_if_small
+    df = spark.range(10)
+    assert "broadcast" in broadcast_if_small(df, 10)._jdf.queryExecution().logical().toString().lower()
+    assert broadcast_if_small(df, 9) is df

@@ -8,8 +8,12 @@ sheets whose columns come in any order, are padded, or are partly missing.
 
 Header positions are computed per header row with array functions (no
 explode), and joined back to the data rows on ``(source_path, sheet)``. The
-header side has one small row per sheet; a sheet holding a large share of
-all rows is split by adaptive skew-join handling.
+header side has one small row per sheet. After a count shows it within
+``HEADER_BROADCAST_ROWS`` it is broadcast, so the data rows (the large side,
+cells included) are joined where they are read, without a shuffle, however
+many rows one sheet holds. Beyond that bound both sides are shuffled and a
+sheet holding a large share of all rows is split by adaptive skew-join
+handling.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidystats.functions.cells import cell_at, cell_text_at, decode_value, decode_year
 from tidystats.functions.text import utrim
+from tidystats.operators.relate import broadcast_if_small
 
 SHEET_KEY = ["source_path", "sheet"]
 ROW_KEY = ["source_path", "sheet", "row_no"]
@@ -35,6 +40,10 @@ HEADER_FIELDS = {
 DIMENSION_PREFIX = "Merkmal_"
 POSITION_COLUMNS = list(HEADER_FIELDS) + ["dim1_pos", "dim2_pos"]
 
+# Largest number of sheets whose header positions are broadcast to the tasks
+# reading the data rows (about 100 bytes per sheet).
+HEADER_BROADCAST_ROWS = 2_000_000
+
 
 def is_selected(sheet: Column | str, prefix: str) -> Column:
     """The sheet name starts with ``prefix`` (case-sensitive, untrimmed)."""
@@ -127,7 +136,8 @@ def data_rows(rows: DataFrame, prefix: str, distinct: bool = False) -> DataFrame
     body = rows.filter((F.col("row_no") > 1) & is_selected("sheet", prefix))
     if distinct:
         body = body.dropDuplicates(ROW_KEY)
-    return body.join(header_align(rows, prefix), on=SHEET_KEY, how="inner")
+    layout = broadcast_if_small(header_align(rows, prefix), HEADER_BROADCAST_ROWS)
+    return body.join(layout, on=SHEET_KEY, how="inner")
 
 
 def value_decode(rows: DataFrame, prefix: str) -> DataFrame:
