@@ -86,3 +86,10 @@ def test_broadcast_only_within_the_bound(spark):
     df = spark.range(10)
     assert "broadcast" in broadcast_if_small(df, 10)._jdf.queryExecution().logical().toString().lower()
     assert broadcast_if_small(df, 9) is df
+
+
+def test_facts_look_up_the_catalogue_without_a_shuffle(spark, sf001):
+    plan = _plan(jobs.release_upsert(spark, sf001))
+    join = [line for line in plan.splitlines() if "BroadcastHashJoin" in line][0]
+    # the facts stream through; the one-row-per-workbook catalogue is built
+    assert "LeftOuter" in join and "BuildRight" in join

@@ -18,19 +18,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidystats.operators.relate import broadcast_if_small
 from tidystats.schemas import FACT_KEY
 
 DAY_MICROS = 86_400_000_000
 
+# Largest number of workbooks whose catalogue entry (path and edition or
+# publication time, about 100 bytes) is broadcast to the fact scans that look
+# it up; beyond it the facts are shuffled by workbook path.
+CATALOGUE_BROADCAST_ROWS = 2_000_000
+
 
 def source_editions(releases: DataFrame) -> DataFrame:
-    """``(source_path, edition)``: the smallest edition listed for each workbook."""
-    return releases.groupBy("source_path").agg(F.min("edition").alias("edition"))
+    """``(source_path, edition)``: the smallest edition listed for each workbook.
+
+    One row per workbook, marked for broadcast after a count shows it within
+    ``CATALOGUE_BROADCAST_ROWS``, so the facts joining it are not shuffled.
+    """
+    per_source = releases.groupBy("source_path").agg(F.min("edition").alias("edition"))
+    return broadcast_if_small(per_source, CATALOGUE_BROADCAST_ROWS)
 
 
 def source_published(releases: DataFrame) -> DataFrame:
-    """``(source_path, published_at)``: the earliest publication time of each workbook."""
-    return releases.groupBy("source_path").agg(F.min("published_at").alias("published_at"))
+    """``(source_path, published_at)``: the earliest publication time of each workbook.
+
+    Broadcast within the same bound as :func:`source_editions`.
+    """
+    per_source = releases.groupBy("source_path").agg(F.min("published_at").alias("published_at"))
+    return broadcast_if_small(per_source, CATALOGUE_BROADCAST_ROWS)
 
 
 def release_arrivals(releases: DataFrame, late_days: float = 30.0) -> DataFrame:
