@@ -9,17 +9,29 @@ specification defaults to the archive's labels and report year.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidystats.functions.numeric import pct_change, round_half_up, safe_div
 from tidystats.operators import geo as G
 from tidystats.operators import ingest as I
 from tidystats.operators import quality as Q
 from tidystats.operators import versions as V
-from tidystats.operators.relate import attribute_lookup, member_filter, slice_facts
+from tidystats.operators.indicators import per_capita_rate
+from tidystats.operators.relate import attribute_lookup, measure_pivot, member_filter, slice_facts
 from tidystats.plans import reports as R
+from tidystats.plans.etl import etl, stored_facts
+from tidystats.plans.export import analysis_export as export
 from tidystats.plans.spec import ARCHIVE, ARCHIVE_SHEET_PREFIX, ReportSpec
-from tidystats.schemas import FACT_KEY, SERIES_KEY
-from tidystats.sources.tables import read_table
+from tidystats.schemas import FACT_KEY, REGIONS, SERIES_KEY
+from tidystats.session import work_dir
+from tidystats.sources.dimension import dimension_load
+from tidystats.sources.facts import fact_store
+from tidystats.sources.results import findings_json, read_findings_json, read_result_csv, result_csv
+from tidystats.sources.tables import read_table, spread, table_path
+from tidystats.streaming import ingest as S
+from tidystats.streaming import merge as M
+from tidystats.streaming import releases as W
 
 
 def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +149,6 @@ def capacity_by_ownership(spark: SparkSession, tables_dir: str, spec: ReportSpec
     wide = R._capacity_pivot(obs, spec, ["region", "dimension_1"], spec.report_year, pin=False)
     joined = wide.join(_regions(spark, tables_dir).select("region", "code", "population"),
                        on="region", how="inner")
-    from tidystats.operators.indicators import per_capita_rate
     rated = per_capita_rate(joined, {"beds_per_100k": "beds", "icu_beds_per_100k": "icu_beds"},
                             per=spec.per_inhabitants)
     return rated.select("code", "dimension_1", "beds", "icu_beds", "utilization_pct",
@@ -146,8 +157,6 @@ def capacity_by_ownership(spark: SparkSession, tables_dir: str, spec: ReportSpec
 
 def staffing_by_ownership(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:
     """Report-year staff counts per region for the total and every breakdown."""
-    from tidystats.functions.numeric import round_half_up, safe_div
-    from tidystats.operators.relate import measure_pivot
     rows = slice_facts(_obs(spark, tables_dir), table_code=spec.staffing_table,
                        year=spec.report_year)
     wide = measure_pivot(rows, ["region", "dimension_1"], spec.staffing_measures)
@@ -161,7 +170,6 @@ def staffing_by_ownership(spark: SparkSession, tables_dir: str, spec: ReportSpec
 def per_capita_all_measures(spark: SparkSession, tables_dir: str,
                             spec: ReportSpec = ARCHIVE) -> DataFrame:
     """Per-100,000 rates for every count measure of every table, region and year."""
-    from tidystats.operators.indicators import per_capita_rate
     rows = slice_facts(_obs(spark, tables_dir), unit=spec.count_unit).filter(
         F.col("year").isNotNull())
     keys = ["table_code", "region", "dimension_1", "dimension_2", "measure", "year"]
@@ -274,7 +282,6 @@ def fact_constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last year of every series, the values then and the change."""
-    from tidystats.functions.numeric import pct_change
     obs = _obs(spark, tables_dir)
     per_year = obs.groupBy(*SERIES_KEY, "year").agg(F.max("value").alias("v"))
     ends = per_year.groupBy(*SERIES_KEY).agg(
@@ -288,7 +295,6 @@ def series_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of every series against the year before."""
-    from pyspark.sql import Window
     obs = _obs(spark, tables_dir).filter(F.col("year").isNotNull())
     per_year = obs.groupBy(*SERIES_KEY, "year").agg(F.max("value").alias("value"))
     w = Window.partitionBy(*SERIES_KEY).orderBy("year")
@@ -350,7 +356,6 @@ FACT_KEY_COLUMNS = FACT_KEY
 # ---------------------------------------------------------------- ingest
 
 def _sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tidystats.sources.tables import spread
     return spread(read_table(spark, tables_dir, "sheet_rows"))
 
 
@@ -406,9 +411,6 @@ def etl_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     ``out_dir`` defaults to a new folder under the session's shared
     checkpoint folder.
     """
-    from tidystats.plans.etl import etl, stored_facts
-    from tidystats.session import work_dir
-    from tidystats.sources.tables import table_path
     target = out_dir or work_dir(spark, "etl_load")
     report = etl(spark, table_path(tables_dir, "sheet_rows"), table_path(tables_dir, "regions"),
                  target, prefix)
@@ -417,15 +419,11 @@ def etl_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
 def region_dimension_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The validated region dimension (fails on a NULL column or repeated label)."""
-    from tidystats.sources.dimension import dimension_load
-    from tidystats.sources.tables import table_path
     return dimension_load(spark, table_path(tables_dir, "regions"))
 
 
 def fact_store_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all observations partitioned by table code and return the row count."""
-    from tidystats.session import work_dir
-    from tidystats.sources.facts import fact_store
     target = out_dir or work_dir(spark, "fact_store")
     counts = fact_store(_obs(spark, tables_dir), target)
     return spark.createDataFrame([(counts["rows"],)], "row_count bigint")
@@ -475,8 +473,6 @@ def map_metric(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE)
 def result_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          spec: ReportSpec = ARCHIVE) -> DataFrame:
     """Write the capacity report as CSV and return it read back with its schema."""
-    from tidystats.session import work_dir
-    from tidystats.sources.results import read_result_csv, result_csv
     report = capacity_by_region(spark, tables_dir, spec)
     path = f"{out_dir or work_dir(spark, 'result_csv')}/capacity_by_region"
     result_csv(report, path)
@@ -487,8 +483,6 @@ def result_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | No
 def findings_json_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             spec: ReportSpec = ARCHIVE) -> DataFrame:
     """Write the headline findings as nested JSON and return them read back flat."""
-    from tidystats.session import work_dir
-    from tidystats.sources.results import findings_json, read_findings_json
     found = headline_findings(spark, tables_dir, spec)
     path = f"{out_dir or work_dir(spark, 'findings_json')}/findings"
     findings_json(found, path)
@@ -498,8 +492,6 @@ def findings_json_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str |
 def analysis_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     spec: ReportSpec = ARCHIVE) -> DataFrame:
     """Compute and write the three reports and the findings; one row per result."""
-    from tidystats.plans.export import analysis_export as export
-    from tidystats.session import work_dir
     return export(spark, _obs(spark, tables_dir), _regions(spark, tables_dir),
                   out_dir or work_dir(spark, "analysis_export"), spec)
 
@@ -516,7 +508,6 @@ GROUP BY o.table_code
 
 def sql_over_facts(spark: SparkSession, tables_dir: str, sql: str | None = None) -> DataFrame:
     """Answer a SQL query over the facts (``observations``) and the dimension (``regions``)."""
-    from tidystats.sources.tables import table_path
     return fact_query(spark, table_path(tables_dir, "observations"),
                       table_path(tables_dir, "regions"), sql or DEFAULT_FACT_SQL)
 
@@ -527,7 +518,6 @@ def fact_query(spark: SparkSession, facts_path: str, regions_path: str, sql: str
     ``facts_path`` may be an archive table or a store written by the load
     (partitioned by table code); the dimension is read with its schema.
     """
-    from tidystats.schemas import REGIONS
     spark.read.parquet(facts_path).createOrReplaceTempView("observations")
     spark.read.schema(REGIONS).parquet(regions_path).createOrReplaceTempView("regions")
     return spark.sql(sql)
@@ -538,9 +528,6 @@ def fact_query(spark: SparkSession, facts_path: str, regions_path: str, sql: str
 def incremental_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
     """Stream the workbook rows into a fresh fact store and return what it holds."""
-    from tidystats.session import work_dir
-    from tidystats.sources.tables import table_path
-    from tidystats.streaming import ingest as S
     base = out_dir or work_dir(spark, "incremental_ingest")
     S.incremental_ingest(spark, table_path(tables_dir, "sheet_rows"),
                          table_path(tables_dir, "regions"), f"{base}/store",
@@ -551,9 +538,6 @@ def incremental_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
 def arrival_load_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
     """Stream the workbook rows and return per-workbook load counts."""
-    from tidystats.session import work_dir
-    from tidystats.sources.tables import table_path
-    from tidystats.streaming import ingest as S
     base = out_dir or work_dir(spark, "arrival_load_counts")
     S.arrival_load_counts(spark, table_path(tables_dir, "sheet_rows"), f"{base}/counts",
                           f"{base}/checkpoint", prefix)
@@ -563,9 +547,6 @@ def arrival_load_counts(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def streaming_fact_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
     """Stream the workbook rows into the current facts, newest publication winning."""
-    from tidystats.session import work_dir
-    from tidystats.sources.tables import table_path
-    from tidystats.streaming import merge as M
     base = out_dir or work_dir(spark, "streaming_fact_merge")
     releases = read_table(spark, tables_dir, "releases")
     M.streaming_fact_merge(spark, table_path(tables_dir, "sheet_rows"), releases,
@@ -576,9 +557,6 @@ def streaming_fact_merge(spark: SparkSession, tables_dir: str, out_dir: str | No
 def weekly_release_arrivals(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Stream the release catalogue and return deliveries per arrival week."""
-    from tidystats.session import work_dir
-    from tidystats.sources.tables import table_path
-    from tidystats.streaming import releases as W
     base = out_dir or work_dir(spark, "weekly_release_arrivals")
     W.weekly_release_arrivals(spark, table_path(tables_dir, "releases"), f"{base}/weeks",
                               f"{base}/checkpoint")
@@ -597,7 +575,6 @@ def region_share_of_national(spark: SparkSession, tables_dir: str,
     value is NULL or the national value is 0). Shows which regions carry a
     national figure and whether regions add up to it.
     """
-    from tidystats.functions.numeric import round_half_up, safe_div
     key = ["table_code", "dimension_1", "dimension_2", "measure", "year"]
     rows = slice_facts(_obs(spark, tables_dir), unit=spec.count_unit).filter(
         F.col("year").isNotNull())
@@ -638,7 +615,6 @@ def flag_share_by_edition(spark: SparkSession, tables_dir: str) -> DataFrame:
     positive change. Workbooks missing from the release catalogue are
     ignored. The window runs per table over its editions only.
     """
-    from pyspark.sql import Window
     editions = V.source_editions(read_table(spark, tables_dir, "releases"))
     tagged = _obs(spark, tables_dir).join(editions, on="source_path", how="inner")
     per = tagged.groupBy("table_code", "edition").agg(

@@ -20,6 +20,7 @@ from tidystats.operators.indicators import (
     disparity,
     exact_median,
     extremes,
+    median_split,
     per_capita_rate,
     period_endpoints,
     positions,
@@ -357,7 +358,6 @@ def series_trend_slope(national: DataFrame) -> DataFrame:
 
 def median_split_staffing(staff: DataFrame) -> DataFrame:
     """Regions at or above the median beds per nursing FTE."""
-    from tidystats.operators.indicators import median_split
     out = median_split(staff.select("code", "beds_per_nursing_fte"), "beds_per_nursing_fte")
     return out.select("code", "beds_per_nursing_fte", "median", "at_or_above")
 

@@ -9,6 +9,8 @@ parses them per type.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,5 +52,4 @@ def boundary_files(spark: SparkSession, paths: str | list[str], glob: str = "*.g
 
 
 def _quote(text: str) -> str:
-    import re
     return re.escape(text)
