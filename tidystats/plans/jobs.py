@@ -652,3 +652,30 @@ def region_change_league(spark: SparkSession, tables_dir: str, spec: ReportSpec
     start = end - 1 if from_year is None else from_year
     cap_years = R.capacity(_obs(spark, tables_dir), _regions(spark, tables_dir), spec, None)
     return R.region_change_league(cap_years, start, end)
+
+
+def breakdown_share_of_total(spark: SparkSession, tables_dir: str,
+                             spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Each facility breakdown's beds as a share of its region's all-facilities beds, per year.
+
+    Shows the mix of ownership and size classes behind a region's capacity.
+    One row per member region, non-NULL year and named breakdown (the pinned
+    total and NULL breakdowns are not parts). ``beds`` and ``total_beds`` are
+    the largest values of the bed measure; ``share_pct`` is beds * 100 /
+    total_beds to one decimal, halves away from zero, NULL without a total
+    or for a zero total. The total comes from a window over the few
+    breakdowns of one region and year, not from a self-join.
+    """
+    rows = slice_facts(_obs(spark, tables_dir), table_code=spec.capacity_table,
+                       measure=spec.beds_measure).filter(F.col("year").isNotNull())
+    per = rows.groupBy("region", "year", "dimension_1").agg(F.max("value").alias("beds"))
+    in_group = Window.partitionBy("region", "year")
+    total = F.max(F.when(F.col("dimension_1") == spec.total_pin, F.col("beds"))).over(in_group)
+    with_total = per.withColumn("total_beds", total)
+    parts = with_total.filter(F.col("dimension_1").isNotNull()
+                              & (F.col("dimension_1") != spec.total_pin))
+    joined = parts.join(_regions(spark, tables_dir).select("region", "code"), on="region",
+                        how="inner")
+    share = round_half_up(safe_div(F.col("beds") * 100.0, F.col("total_beds")), 1)
+    return joined.select("year", "code", "dimension_1", "beds", "total_beds",
+                         share.alias("share_pct"))
