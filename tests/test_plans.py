@@ -86,6 +86,8 @@ def test_broadcast_only_within_the_bound(spark):
     df = spark.range(10)
     assert "broadcast" in broadcast_if_small(df, 10)._jdf.queryExecution().logical().toString().lower()
     assert broadcast_if_small(df, 9) is df
+    # a larger bound decides, whatever the size of the side itself
+    assert broadcast_if_small(df, 10, bound=spark.range(11)) is df
 
 
 def test_facts_look_up_the_catalogue_without_a_shuffle(spark, sf001):

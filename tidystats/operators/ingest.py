@@ -137,7 +137,9 @@ def data_rows(rows: DataFrame, prefix: str, distinct: bool = False) -> DataFrame
     body = rows.filter((F.col("row_no") > 1) & is_selected("sheet", prefix))
     if distinct:
         body = body.dropDuplicates(ROW_KEY)
-    layout = broadcast_if_small(header_align(rows, prefix), HEADER_BROADCAST_ROWS)
+    # the count reads only the sheet keys of header rows, never the cells
+    sheets = header_rows(rows, prefix).select(*SHEET_KEY)
+    layout = broadcast_if_small(header_align(rows, prefix), HEADER_BROADCAST_ROWS, bound=sheets)
     return body.join(layout, on=SHEET_KEY, how="inner")
 
 

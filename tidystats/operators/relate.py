@@ -61,16 +61,19 @@ def dimension_join(facts: DataFrame, dim: DataFrame, on: str = "region",
     return facts.join(dim, on=on, how=how)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int, bound: DataFrame | None = None) -> DataFrame:
     """``df`` marked for broadcast when a count shows at most ``max_rows`` rows.
 
     For a side whose row count is bounded by something other than the data
     volume (one row per sheet, per workbook) but whose size the optimizer
-    cannot estimate (a filtered scan of a large table). Runs one count job.
-    Beyond the bound the plan is left as it is, so both sides are shuffled
-    and adaptive execution splits skewed keys.
+    cannot estimate (a filtered scan of a large table). Runs one count job,
+    of ``bound`` when given: a cheaper DataFrame with at least as many rows
+    (the keys alone, without wide columns). Beyond the bound the plan is left
+    as it is, so both sides are shuffled and adaptive execution splits
+    skewed keys.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    counted = df if bound is None else bound
+    return F.broadcast(df) if counted.count() <= max_rows else df
 
 
 def member_filter(df: DataFrame, dim: DataFrame, on: str = "region",
