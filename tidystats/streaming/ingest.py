@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidystats.operators.ingest import tidy_observations
 from tidystats.plans.spec import ARCHIVE_SHEET_PREFIX
@@ -19,8 +20,8 @@ from tidystats.schemas import FACT_COLUMNS, FACTS, SHEET_ROWS
 from tidystats.sources.dimension import dimension_load
 from tidystats.sources.facts import dimension_store
 from tidystats.sources.tables import spread
-from tidystats.streaming.common import read_batches, run_stream, stream_source, write_batch
-from pyspark.sql import types as T
+from tidystats.streaming.common import (BATCH_COLUMN, read_batches, run_stream, stream_source,
+                                        write_batch)
 
 LOAD_COUNTS = T.StructType([
     T.StructField("source_path", T.StringType()),
@@ -51,10 +52,13 @@ def incremental_ingest(spark: SparkSession, source: str, regions_path: str, stor
     rows = stream_source(spark, source, SHEET_ROWS, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        facts = tidy_observations(spread(batch), prefix).persist()
+        facts = tidy_observations(spread(batch), prefix)
         write_batch(facts, f"{store}/facts", batch_id, ("table_code",))
-        write_batch(workbook_counts(facts), f"{store}/load_counts", batch_id)
-        facts.unpersist()
+        # Counted from the batch just written (its partitions only), so a
+        # large batch is decoded once and never held in executor memory.
+        written = read_batches(spark, f"{store}/facts", FACTS).filter(
+            F.col(BATCH_COLUMN) == batch_id)
+        write_batch(workbook_counts(written), f"{store}/load_counts", batch_id)
 
     return run_stream(rows, load, checkpoint, available_now=available_now)
 
