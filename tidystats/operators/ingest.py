@@ -128,6 +128,15 @@ def header_align(rows: DataFrame, prefix: str) -> DataFrame:
     return layout.filter("usable").select(*SHEET_KEY, "table_code", *POSITION_COLUMNS)
 
 
+def _broadcast_layout(layout: DataFrame, rows: DataFrame, prefix: str) -> DataFrame:
+    """A per-sheet layout marked for broadcast when the sheets are few enough.
+
+    The count reads only the sheet keys of header rows, never the cells.
+    """
+    sheets = header_rows(rows, prefix).select(*SHEET_KEY)
+    return broadcast_if_small(layout, HEADER_BROADCAST_ROWS, bound=sheets)
+
+
 def data_rows(rows: DataFrame, prefix: str, distinct: bool = False) -> DataFrame:
     """Data rows (row_no > 1) of usable sheets joined with their header positions.
 
@@ -137,9 +146,7 @@ def data_rows(rows: DataFrame, prefix: str, distinct: bool = False) -> DataFrame
     body = rows.filter((F.col("row_no") > 1) & is_selected("sheet", prefix))
     if distinct:
         body = body.dropDuplicates(ROW_KEY)
-    # the count reads only the sheet keys of header rows, never the cells
-    sheets = header_rows(rows, prefix).select(*SHEET_KEY)
-    layout = broadcast_if_small(header_align(rows, prefix), HEADER_BROADCAST_ROWS, bound=sheets)
+    layout = _broadcast_layout(header_align(rows, prefix), rows, prefix)
     return body.join(layout, on=SHEET_KEY, how="inner")
 
 
@@ -232,18 +239,22 @@ def ingest_quarantine(rows: DataFrame, prefix: str) -> DataFrame:
     """Each distinct workbook row the load leaves out, with the first reason.
 
     Reasons in order: ``not_selected``, ``header``, ``missing_columns``,
-    ``blank_region``.
+    ``blank_region``. Every row is tagged where it is read (the header
+    layout is broadcast within the sheet bound); copies of a row share its
+    cells and so its reason, and only the narrow ``(key, reason)`` rows of
+    left-out rows are shuffled to collapse the copies (a hash aggregate,
+    combined map-side).
     """
-    distinct_rows = rows.dropDuplicates(ROW_KEY)
     layout = header_layout(rows, prefix).select(*SHEET_KEY, "usable", "region_pos")
-    tagged = distinct_rows.join(layout, on=SHEET_KEY, how="left")
+    tagged = rows.join(_broadcast_layout(layout, rows, prefix), on=SHEET_KEY, how="left")
     region = F.coalesce(cell_text_at("cells", "region_pos"), F.lit(""))
     reason = (F.when(~is_selected("sheet", prefix), F.lit("not_selected"))
               .when(F.col("row_no") <= 1, F.lit("header"))
               .when(~F.coalesce(F.col("usable"), F.lit(False)), F.lit("missing_columns"))
               .when(region == "", F.lit("blank_region")))
-    return (tagged.select(*ROW_KEY, reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    left_out = (tagged.select(*ROW_KEY, reason.alias("reason"))
+                .filter(F.col("reason").isNotNull()))
+    return left_out.distinct()
 
 
 def repeated_sheet_rows(rows: DataFrame) -> DataFrame:
