@@ -137,42 +137,49 @@ def _broadcast_layout(layout: DataFrame, rows: DataFrame, prefix: str) -> DataFr
     return broadcast_if_small(layout, HEADER_BROADCAST_ROWS, bound=sheets)
 
 
-def data_rows(rows: DataFrame, prefix: str, distinct: bool = False) -> DataFrame:
+def data_rows(rows: DataFrame, prefix: str) -> DataFrame:
     """Data rows (row_no > 1) of usable sheets joined with their header positions.
 
-    With ``distinct`` repeated deliveries of a row collapse to one (combined
-    map-side before the shuffle).
+    Repeated deliveries of a row stay repeated; the per-row reports drop
+    copies after narrowing each row to what they report, so the cells are
+    never shuffled.
     """
     body = rows.filter((F.col("row_no") > 1) & is_selected("sheet", prefix))
-    if distinct:
-        body = body.dropDuplicates(ROW_KEY)
     layout = _broadcast_layout(header_align(rows, prefix), rows, prefix)
     return body.join(layout, on=SHEET_KEY, how="inner")
 
 
 def value_decode(rows: DataFrame, prefix: str) -> DataFrame:
-    """Each distinct data row's value cell as a number or a missing-value flag."""
-    aligned = data_rows(rows, prefix, distinct=True)
+    """Each distinct data row's value cell as a number or a missing-value flag.
+
+    Copies of a row share its cells, so dropping copies after decoding gives
+    the same rows as before it.
+    """
     decoded = decode_value(cell_at("cells", "value_pos"))
-    return aligned.select(*ROW_KEY, decoded.getField("value").alias("value"),
-                          decoded.getField("value_flag").alias("value_flag"))
+    return data_rows(rows, prefix).select(
+        *ROW_KEY, decoded.getField("value").alias("value"),
+        decoded.getField("value_flag").alias("value_flag")).distinct()
 
 
 def year_decode(rows: DataFrame, prefix: str) -> DataFrame:
     """Each distinct data row's year as an integer when its text is plain digits."""
-    aligned = data_rows(rows, prefix, distinct=True)
-    return aligned.select(*ROW_KEY, decode_year(cell_at("cells", "year_pos")).alias("year"))
+    return data_rows(rows, prefix).select(
+        *ROW_KEY, decode_year(cell_at("cells", "year_pos")).alias("year")).distinct()
 
 
 def unparsed_value_texts(rows: DataFrame, prefix: str) -> DataFrame:
-    """Distinct trimmed value texts that cannot be read as numbers, with counts."""
-    aligned = data_rows(rows, prefix, distinct=True)
+    """Distinct trimmed value texts that cannot be read as numbers, with counts.
+
+    Each distinct row counts once: the unparsed rows are narrowed to their
+    key and text, and copies collapse before the texts are counted.
+    """
     cell = cell_at("cells", "value_pos")
-    flagged = aligned.select(
-        "source_path", decode_value(cell).getField("value_flag").alias("flag"),
+    flagged = data_rows(rows, prefix).select(
+        *ROW_KEY, decode_value(cell).getField("value_flag").alias("flag"),
         utrim(cell.getField("text")).alias("raw_text"))
-    return (flagged.filter(F.col("flag") == "unparsed")
-            .groupBy("raw_text")
+    distinct_rows = (flagged.filter(F.col("flag") == "unparsed")
+                     .select(*ROW_KEY, "raw_text").distinct())
+    return (distinct_rows.groupBy("raw_text")
             .agg(F.count(F.lit(1)).alias("n_cells"),
                  F.count_distinct("source_path").alias("n_workbooks")))
 
@@ -193,7 +200,7 @@ def tidy_observations(rows: DataFrame, prefix: str) -> DataFrame:
     NULL when the sheet has no unit column, dimensions NULL when blank or
     absent. Year and value follow the cell decoding rules.
     """
-    aligned = data_rows(rows, prefix, distinct=False)
+    aligned = data_rows(rows, prefix)
     region = cell_text_at("cells", "region_pos")
     decoded = decode_value(cell_at("cells", "value_pos"))
     kept = aligned.filter(F.coalesce(region, F.lit("")) != "")
