@@ -14,17 +14,21 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidystats.llm.texts import bind, text_column
+from tidystats.llm.texts import bind, id_and_text, text_column
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Low bits of a fingerprint that hold its place. A text of at most 2 GB has fewer words.
 _PLACE_BITS = 30
 
 
 def words_of(text: Column) -> Column:
     """The words of a text: runs of letters and digits, with A-Z in lower case."""
-    ascii_lower = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(ascii_lower, F.lit(WORD), F.lit(0))
+    def lowered(word: Column) -> Column:
+        # Only ASCII words may go through lower(), which would change other letters too.
+        return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(
+            F.translate(word, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lowered)
 
 
 def winnow(words: Column, span: int) -> Column:
@@ -43,34 +47,41 @@ def winnow(words: Column, span: int) -> Column:
     return F.when(F.size(words) >= span, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _exploded(rows: DataFrame, span: int) -> DataFrame:
-    """One row for each fingerprint: ``hash`` and ``at``, the place of its first word."""
-    marks = rows.select("*", winnow(F.col("words"), span).alias("marks"))
-    # A plain explode would have the optimizer test the size of the array first, and so compute it twice.
-    return (marks.select(*rows.columns, F.explode_outer("marks").alias("mark")).where("mark is not null")
-            .select(*rows.columns, F.shiftright("mark", _PLACE_BITS).alias("hash"),
-                    F.col("mark").bitwiseAND((1 << _PLACE_BITS) - 1).cast("int").alias("at")))
+def _hash(mark: Column) -> Column:
+    return F.shiftright(mark, _PLACE_BITS)
+
 
+def _place(mark: Column) -> Column:
+    return mark.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, span: int) -> DataFrame:
-    """Where windows of ``span`` words of an item occur: ``id, item, start``.
 
-    ``docs`` has ``id, words``; ``items`` has ``item, words`` and is small
-    enough to send to every executor.
+def _hits(marked: DataFrame, items: DataFrame, span: int) -> DataFrame:
+    """Where a fingerprint of an item occurs in a document: ``id, hit``.
+
+    ``items`` is small enough to go to every executor. A hit holds the places of
+    the shared k-gram in the document (``at``) and in the item's words around it
+    (``inner``, ``around``).
     """
-    gram = span // 2 or 1
-    marks = _exploded(items, span).select("hash", F.col("at").alias("item_at"), "item",
-                                          F.col("words").alias("item_words"))
-    met = _exploded(docs, span).join(F.broadcast(marks), "hash")
-    # The windows of the item that hold the shared k-gram, as far as the texts reach.
-    back = F.sequence(F.lit(0), F.lit(span - gram))
+    reach = span - (span // 2 or 1)
+    at = _place(F.col("mark"))
+    first = F.greatest(at - reach, F.lit(1))
+    marks = (items.select("item", "words", F.explode(winnow(F.col("words"), span)).alias("mark"))
+             .select("item", _hash(F.col("mark")).alias("hash"), (at - first + 1).alias("inner"),
+                     F.slice("words", first, at - first + span).alias("around")))
+    found = (marked.select("id", F.explode_outer(f"marks_{span}").alias("mark"))
+             .select("id", _hash(F.col("mark")).alias("hash"), at.alias("at")))
+    return found.join(F.broadcast(marks), "hash").select(
+        "id", F.struct("item", F.lit(span).alias("span"), "at", "inner", "around").alias("hit"))
+
+
+def _occurrences(words: Column, hit: Column) -> Column:
+    """Places in ``words`` where a whole window of the item around the hit begins."""
+    back = F.sequence(F.lit(0), hit["span"] - F.greatest(F.floor(hit["span"] / 2).cast("int"), F.lit(1)))
     equal = F.filter(back, lambda b: (
-        (F.col("at") > b) & (F.col("item_at") > b)
-        & (F.slice("words", F.greatest(F.col("at") - b, F.lit(1)), span)
-           == F.slice("item_words", F.greatest(F.col("item_at") - b, F.lit(1)), span))
-        & (F.col("item_at") - b + span - 1 <= F.size("item_words"))))
-    return (met.select("id", "item", "at", equal.alias("equal")).where(F.size("equal") > 0)
-            .select("id", "item", F.explode(F.transform("equal", lambda b: F.col("at") - b)).alias("start")))
+        (hit["at"] > b) & (hit["inner"] > b) & (hit["inner"] - b + hit["span"] - 1 <= F.size(hit["around"]))
+        & (F.slice(words, F.greatest(hit["at"] - b, F.lit(1)), hit["span"])
+           == F.slice(hit["around"], F.greatest(hit["inner"] - b, F.lit(1)), hit["span"]))))
+    return F.transform(equal, lambda b: hit["at"] - b)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, block_items: int = 50_000,
@@ -81,37 +92,42 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, block_i
     A word is hit if it lies in an occurrence of any ``span`` consecutive words
     of an item. An item of fewer words is one window; one without words is
     ignored. ``items`` lists the ids (as sorted strings, each once) of items
-    with an occurrence. NULL and empty texts have no words and no hits. Rows
+    with an occurrence; items without an id only count as hits. NULL and empty texts have no words and no hits. Rows
     that repeat an id are counted as one document, with the words of all of
     them. Other columns are ignored.
 
     The benchmark is sent to the executors in blocks of ``block_items`` items, each
     block compared with all documents.
     """
-    ids = docs[id_col].cast("long")
-    rows = docs.select(ids.alias("id"), words_of(text_column(docs, text_col)).alias("words"))
+    texts = id_and_text(docs, id_col, text_col).withColumn("id", F.coalesce("id", F.lit(-(1 << 63))))
     items = (benchmark.select(benchmark[item_col].cast("string").alias("item"),
                               words_of(text_column(benchmark, item_text_col)).alias("words"))
              .where(F.size("words") > 0).withColumn("window", F.least(F.size("words"), F.lit(span)))
              .checkpoint())
     windows = {row["window"]: row["n"] for row in items.groupBy("window").agg(F.count("*").alias("n")).collect()}
-    sizes = rows.groupBy("id").agg(F.sum(F.size("words").cast("long")).alias("n_words"))
-    hits = None
+    marked = (texts.select("id", words_of(F.col("text")).alias("words"))
+              .select("id", F.size("words").cast("long").alias("n_words"),
+                      *[winnow(F.col("words"), window).alias(f"marks_{window}") for window in windows]).checkpoint())
+    found = marked.select("id", F.lit(None).cast(
+        "struct<item:string,span:int,at:int,inner:int,around:array<string>>").alias("hit")).limit(0)
     for window, n in sorted(windows.items()):
         blocks = ceil(n / block_items)
         for block in range(blocks):
             some = items.where((F.col("window") == window)
                                & (F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block))
-            found = benchmark_hits(rows, some.select("item", "words"), window).withColumn("window", F.lit(window))
-            hits = found if hits is None else hits.union(found)
-    if hits is None:
-        return sizes.select(F.col("id").alias("doc_id"), "n_words", F.lit(0).cast("long").alias("n_hit"),
-                            F.array().cast("array<string>").alias("items"))
-    covered = F.array_distinct(F.flatten(F.transform(
-        F.collect_set(F.struct("start", "window")),
-        lambda hit: F.sequence(hit["start"], hit["start"] + hit["window"] - 1))))
-    by_doc = hits.groupBy("id").agg(F.size(covered).cast("long").alias("n_hit"),
-                                    F.array_sort(F.collect_set("item")).alias("items"))
-    return (sizes.join(by_doc, sizes["id"].eqNullSafe(by_doc["id"]), "left")
-            .select(sizes["id"].alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+            found = found.union(_hits(marked, some, window))
+    # Hits are extended in the text itself, which only documents with hits need again.
+    hits = found.groupBy("id").agg(F.collect_list("hit").alias("hits"))
+    extended = texts.join(hits, "id").select("id", bind(words_of(F.col("text")), lambda words: F.transform(
+        "hits", lambda hit: F.struct(hit["item"].alias("item"), hit["span"].alias("span"),
+                                     _occurrences(words, hit).alias("starts")))).alias("hits"))
+    covered = F.flatten(F.transform("hits", lambda hit: F.flatten(F.transform(
+        hit["starts"], lambda start: F.sequence(start, start + hit["span"] - 1)))))
+    named = F.filter("hits", lambda hit: (F.size(hit["starts"]) > 0) & hit["item"].isNotNull())["item"]
+    by_doc = (extended.select("id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), named.alias("items"))
+              .groupBy("id").agg(F.sum("n_hit").alias("n_hit"),
+                                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+    return (marked.groupBy("id").agg(F.sum("n_words").alias("n_words")).join(by_doc, "id", "left")
+            .select(F.nullif("id", F.lit(-(1 << 63))).alias("doc_id"), "n_words",
+                    F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
