@@ -14,7 +14,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidystats.llm.texts import id_and_text
+from tidystats.llm.texts import bind, id_and_text
 
 #: Known forms in the order in which spans with one start are listed: pattern, least length, group measured.
 FORMS = {
@@ -124,8 +124,10 @@ def secret_spans(docs: DataFrame, ratios: Sequence[float], threshold: float = 0.
     rows each give a row; other columns are ignored.
     """
     rows = id_and_text(docs, id_col, text_col)
-    both = rows.select("id", known_spans(F.col("text")).alias("known"),
-                       spans(F.col("text"), RANDOM, len(FORMS), runs(least)).alias("runs"))
-    added = F.filter("runs", lambda run: ~F.exists("known", lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"]))
-                     & (randomness(run["value"], ratios) > threshold))
-    return both.select(F.col("id").alias("doc_id"), F.array_sort(F.concat("known", added)).alias("spans"))
+    def with_runs(known: Column) -> Column:
+        added = F.filter(spans(F.col("text"), RANDOM, len(FORMS), runs(least)), lambda run: ~F.exists(
+            known, lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"]))
+            & (randomness(run["value"], ratios) > threshold))
+        return F.array_sort(F.concat(known, added))
+
+    return rows.select(F.col("id").alias("doc_id"), bind(known_spans(F.col("text")), with_runs).alias("spans"))
