@@ -45,7 +45,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: how many of each known form, and where all of them are."""
     docs = _table(spark, tables_dir, "documents")
     ratios = secret_scan.log_ratios(secret_scan.labelled_strings(docs, rows=20_000))
-    found = secret_scan.secret_spans(docs, ratios)
+    # Checkpointed, or each column below would search the texts again.
+    found = secret_scan.secret_spans(docs, ratios).checkpoint()
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -60,16 +61,14 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and the next document are."""
-    pairs = sketches.with_next_document(_table(spark, tables_dir, "documents"))
-    own = pairs.select("doc_id", F.length("text").cast("long").alias("n_chars"), "next_id",
-                       F.sha2("edited", 256).alias("edited_sha256"), sketches.sketch(F.col("text")).alias("own"),
-                       sketches.sketch(F.col("edited")).alias("edited")).checkpoint()
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next"))
-    return own.join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", sketches.encoded(F.col("own")).alias("fingerprint"),
-        sketches.encoded(F.col("edited")).alias("edited_fingerprint"),
-        sketches.resemblance(F.col("own"), F.col("edited")).alias("near_edited"),
-        sketches.resemblance(F.col("own"), F.col("next")).alias("near_next"))
+    texts = sketches.edited_documents(_table(spark, tables_dir, "documents"))
+    found = texts.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                         sketches.sketch(F.col("text")).alias("own"), sketches.sketch(F.col("edited")).alias("edited"),
+                         "next_sketch")
+    return found.select("doc_id", "n_chars", "edited_sha256", sketches.encoded(F.col("own")).alias("fingerprint"),
+                        sketches.encoded(F.col("edited")).alias("edited_fingerprint"),
+                        sketches.resemblance(F.col("own"), F.col("edited")).alias("near_edited"),
+                        sketches.resemblance(F.col("own"), F.col("next_sketch")).alias("near_next"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

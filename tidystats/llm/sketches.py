@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidystats.llm.texts import bind, text_column
+from tidystats.llm.texts import bind, id_and_text
 
 #: Hashes are whole numbers below this.
 HASHES = 1 << 32
@@ -88,22 +88,23 @@ def successors(rows: DataFrame, key: str) -> DataFrame:
             .select("row", F.coalesce("inside", "after").alias("next")))
 
 
-def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every document with the one after it by id: ``doc_id, text, next_id, edited``.
+def edited_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every document, an edited copy and the next document's sketch: ``doc_id, text, edited, next_sketch``.
 
-    ``edited`` is the text with the last half of its characters (rounded down)
-    replaced by as many from the start of the next document, or all it has. The
-    first document comes after the last. Ids must be unique.
+    In ``edited`` the last half of the characters (rounded down) is replaced by as
+    many from the start of the next document by id, or all it has. The first
+    document comes after the last. Ids must be unique; rows without one are left
+    out. NULL texts count as empty.
     """
-    rows = docs.select(docs[id_col].cast("long").alias("id"),
-                       text_column(docs, text_col).alias("text"))
+    rows = id_and_text(docs, id_col, text_col).where("id is not null")
     order = successors(rows.select("id", F.length("text").alias("n")), "id")
-    # The next document sends only the characters that the edit needs.
     wanted = order.select(F.col("next.id").alias("sender"), F.col("row.id").alias("receiver"),
                           F.floor(F.col("row.n") / 2).cast("int").alias("half"))
+    # A document sends its neighbour only the characters that the edit needs, and its sketch.
     sent = (rows.join(wanted, rows["id"] == wanted["sender"])
-            .select("receiver", "sender", "half", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start")))
+            .select("receiver", "half", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"),
+                    sketch(F.col("text")).alias("next_sketch")))
     return (rows.join(sent, rows["id"] == sent["receiver"])
-            .select(F.col("id").alias("doc_id"), "text", F.col("sender").alias("next_id"),
+            .select(F.col("id").alias("doc_id"), "text",
                     F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - F.col("half")), "start")
-                    .alias("edited")))
+                    .alias("edited"), "next_sketch"))
