@@ -117,7 +117,7 @@ class Ragged(NamedTuple):
         return self.flat[np.arange(n.sum()) + np.repeat(self.firsts[runs] - ends + n, n)]
 
 
-def encode_pieces(ranks: Ranks, pieces: list[bytes], cells: int = 1 << 20) -> Ragged:
+def encode_pieces(ranks: Ranks, pieces: list[bytes], cells: int = 1 << 18) -> Ragged:
     """The ids of each piece, merged by rank within the piece."""
     lengths = np.array([len(piece) for piece in pieces], np.int64)
     sizes = np.left_shift(1, np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64))
@@ -140,7 +140,7 @@ def encode_pieces(ranks: Ranks, pieces: list[bytes], cells: int = 1 << 20) -> Ra
 class Encoder:
     """Encodes texts, keeping the ids of up to ``keep`` pre-tokens from one call to the next."""
 
-    def __init__(self, ranks: Ranks, keep: int = 1_000_000):
+    def __init__(self, ranks: Ranks, keep: int = 300_000):
         self.ranks, self.keep = ranks, keep
         self._forget()
 

@@ -24,7 +24,7 @@ from tidystats.llm.texts import id_and_text, map_slices
 class PieceCounter:
     """Counts the pieces of pre-tokens, keeping up to ``keep`` counts from one call to the next."""
 
-    def __init__(self, definition: str, keep: int = 1_000_000):
+    def __init__(self, definition: str, keep: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer, self.keep = Tokenizer.from_str(definition), keep
         self.known: dict[str, int] = {}
