@@ -64,7 +64,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_
 
     lines = map_slices(rows, suspect, "id long, key binary")
     repeated = (lines.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
-                .where(F.col("n") >= min_docs))
+                .where(F.col("n") >= min_docs).checkpoint())  # so that a hot line's join can be split
     dropped = (lines.join(repeated, "key").where("id < keeper")
                .groupBy("id").agg(F.collect_set("key").alias("dropped")))
 

@@ -142,7 +142,7 @@ def _blocks(batches, size: int) -> Iterator[list[dict]]:
         yield held
 
 
-def dedup_substrings(docs: DataFrame, length: int = 200, filter_bits: int = 1 << 28, block_bytes: int = 1 << 20,
+def dedup_substrings(docs: DataFrame, length: int = 200, filter_bits: int = 1 << 28, block_bytes: int = 1 << 18,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Texts without repeated strings: ``doc_id, n_bytes, n_removed, n_spans, kept``.
 
@@ -179,18 +179,17 @@ def dedup_substrings(docs: DataFrame, length: int = 200, filter_bits: int = 1 <<
         return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)],
                                           ["id", "version", "start", "hash", "digest", "stretch"])
 
-    found = map_slices(rows, cut, "id long, version long, start int, hash long, digest binary, stretch binary"
-                       ).checkpoint()
+    found = map_slices(rows, cut, "id long, version long, start int, hash long, digest binary, stretch binary")
     distinct = found.groupBy("digest").agg(F.count("*").alias("copies"), F.first("hash").alias("hash"),
                                            F.first("stretch").alias("stretch"))
 
     def expand(batches):
         for block in _blocks(batches, block_bytes):
-            # A stretch with copies is entered twice, so that its strings are found repeated.
             texts = [row["stretch"] + b"\xff" for row in block]
-            again = [text for row, text in zip(block, texts, strict=True) if row["copies"] > 1]
-            flags = repeated_starts(np.frombuffer(b"".join(texts + again), np.uint8), length)
             ends = np.cumsum([len(text) for text in texts]).tolist()
+            flags = repeated_starts(np.frombuffer(b"".join(texts), np.uint8), length)
+            # A stretch stands for its copies too, so all of its strings occur again.
+            flags |= np.repeat([row["copies"] > 1 for row in block], [len(text) for text in texts])
             runs = [_edges(flags[end - len(text):end - length]).astype("<i4").tobytes()
                     for end, text in zip(ends, texts, strict=True)]
             some = [i for i, run in enumerate(runs) if run]
