@@ -83,22 +83,29 @@ def log_ratios(samples: DataFrame) -> list[float]:
     """For each pair of ASCII characters, by 128 times the first plus the second, how much likelier it is in random strings.
 
     The value is the difference of the logarithms of both transition
-    probabilities, with one added to each count. Only one row for each pair that
-    occurs comes to the driver.
+    probabilities. Where a character was rarely followed by anything, they lean on
+    how frequent the next character is at all. Only one row for each pair that occurs
+    comes to the driver.
     """
     pairs = samples.where(F.length("value") > 1).select("is_random", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("value") - 1), lambda at: F.substring(F.col("value"), at, F.lit(2)))).alias("pair"))
     counts = (pairs.groupBy(F.ascii("pair").alias("a"), F.ascii(F.substring("pair", 2, 1)).alias("b"))
               .agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
               .where("a < 128 and b < 128").collect())
-    table = {(row["a"], row["b"]): (row["random"], row["ordinary"]) for row in counts}
-    letters = sorted({char for pair in table for char in pair})
+    letters = sorted({row[side] for row in counts for side in ("a", "b")})
+
+    def model(label: str) -> dict[tuple[int, int], float]:
+        seen = {(row["a"], row["b"]): row[label] for row in counts}
+        total = sum(seen.values()) + len(letters)
+        share = {b: (sum(seen.get((a, b), 0) for a in letters) + 1) / total for b in letters}
+        after = {a: sum(seen.get((a, b), 0) for b in letters) for a in letters}
+        lean = 10
+        return {(a, b): log((seen.get((a, b), 0) + lean * share[b]) / (after[a] + lean)) for a in letters for b in letters}
+
+    random, ordinary = model("random"), model("ordinary")
     out = [0.0] * (128 * 128)
-    for a in letters:
-        seen = [table.get((a, b), (0, 0)) for b in letters]
-        totals = [sum(column) + len(letters) for column in zip(*seen, strict=True)]
-        for b, (random, ordinary) in zip(letters, seen, strict=True):
-            out[a * 128 + b] = log((random + 1) / totals[0]) - log((ordinary + 1) / totals[1])
+    for a, b in random:
+        out[a * 128 + b] = random[a, b] - ordinary[a, b]
     return out
 
 
