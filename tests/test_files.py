@@ -11,7 +11,7 @@ from tidystats.plans.etl import MissingInputError, etl
 from tidystats.schemas import REGIONS
 from tidystats.sources.dimension import ConstraintError, check_dimension
 from tidystats.sources.facts import fact_store, read_facts
-from tidystats.sources.results import read_findings_json, read_result_csv
+from tidystats.sources.results import read_findings_json, read_result_csv, result_csv
 
 
 def _bag(df):
@@ -78,3 +78,11 @@ def test_etl_load_counts(spark, sf0001, scratch):
     assert report.numeric_rows == facts.filter(F.col("value").isNotNull()).count()
     assert report.flagged_rows == report.total_rows - report.numeric_rows
     assert spark.read.parquet(report.quarantine_path).count() > 0
+
+
+def test_result_csv_keeps_every_text(spark, scratch):
+    rows = [(1, " padded "), (2, ""), (3, None), (4, 'a "quote", a comma'), (5, "two\nlines"), (6, "back\\slash")]
+    df = spark.createDataFrame(rows, "id int, name string")
+    result_csv(df, f"{scratch}/texts-csv")
+    got = read_result_csv(spark, f"{scratch}/texts-csv", df.schema)
+    assert sorted(map(tuple, got.collect())) == rows

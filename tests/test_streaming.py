@@ -111,3 +111,13 @@ def test_weekly_arrivals_count_late_rows(spark, sf001, scratch):
                                 F.count_distinct(F.when(F.col("late"), F.col("source_path"))).alias("l")))
     expected = {r["w"]: (r["d"], r["f"], r["l"]) for r in weekly.collect()}
     assert got == expected
+
+
+def test_workbooks_split_over_batches_lose_no_rows(spark, sf0001, scratch, landed):
+    rows, _ = landed
+    landing = f"{scratch}/split-landing"
+    rows.repartition(4, "row_no").write.parquet(landing)
+    store = f"{scratch}/split-store"
+    S.incremental_ingest(spark, landing, f"{sf0001}/regions.parquet", store, f"{scratch}/split-ckpt", P,
+                         max_files_per_trigger=2)
+    assert _bag(S.stored_facts(spark, store), FACT_COLUMNS) == _bag(tidy_observations(rows, P), FACT_COLUMNS)

@@ -91,6 +91,17 @@ def current_facts(facts: DataFrame, published: DataFrame,
                        F.col("__best.published_at").alias("published_at"))
 
 
+def workbook_facts(facts: DataFrame, key: Sequence[str] = FACT_KEY) -> DataFrame:
+    """What each workbook states for every fact key, by the rule of :func:`current_facts` within a workbook.
+
+    It does not depend on the release catalogue, so it stays valid when a
+    workbook is listed or published anew later.
+    """
+    order = F.struct("value", (-F.col("row_no")).alias("neg_row_no"), "value_flag", "row_no")
+    best = facts.groupBy(*key, "source_path").agg(F.max(order).alias("__best"))
+    return best.select(*key, "__best.value", "__best.value_flag", "source_path", "__best.row_no")
+
+
 def release_upsert(facts: DataFrame, releases: DataFrame,
                    key: Sequence[str] = FACT_KEY) -> DataFrame:
     """Merge restated facts so each key keeps its most recently published version."""

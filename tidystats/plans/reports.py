@@ -114,7 +114,8 @@ def capacity(obs: DataFrame, regions: DataFrame, spec: ReportSpec = ARCHIVE,
     non-NULL year, keyed by (year, code). ``pivot`` reuses a
     :func:`regional_pivot` already built for the same year.
     """
-    wide = (pivot if pivot is not None else regional_pivot(obs, spec, year)).filter("has_capacity")
+    keys = ["region"] if year is not None else ["year", "region"]
+    wide = _capacity_pivot(obs, spec, keys, year) if pivot is None else pivot.filter("has_capacity")
     joined = dimension_join(wide, regions.select("region", "code", "name_en", "population"))
     rated = per_capita_rate(joined, {"beds_per_100k": "beds", "icu_beds_per_100k": "icu_beds"},
                             per=spec.per_inhabitants)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tidystats.operators.ingest import is_selected
+
 BATCH_COLUMN = "stream_batch"
 
 
@@ -45,6 +47,26 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
      .partitionBy(*partition_by, BATCH_COLUMN).parquet(path))
 
 
+def complete_sheets(batch: DataFrame, state: str, batch_id: int, prefix: str) -> DataFrame:
+    """Data-sheet rows of a micro-batch whose header has arrived, with those headers.
+
+    A workbook's rows may come in several batches. Headers are kept under
+    ``state`` for later batches, and rows that come before their header wait
+    there. Replaying a batch writes the same state again.
+    """
+    spark, sheet = batch.sparkSession, ["source_path", "sheet"]
+    waiting = read_batches(spark, f"{state}/waiting", batch.schema).filter(F.col(BATCH_COLUMN) == batch_id - 1)
+    rows = batch.unionByName(waiting.drop(BATCH_COLUMN)).filter(is_selected("sheet", prefix))
+    write_batch(rows.filter("row_no = 1"), f"{state}/headers", batch_id)
+    headers = (read_batches(spark, f"{state}/headers", batch.schema).filter(F.col(BATCH_COLUMN) <= batch_id)
+               .drop(BATCH_COLUMN))
+    known = headers.select(*sheet).distinct()
+    write_batch(rows.join(known, sheet, "left_anti").select(*batch.columns), f"{state}/waiting", batch_id)
+    ready = rows.filter("row_no > 1").join(known, sheet, "left_semi")
+    needed = headers.join(ready.select(*sheet).distinct(), sheet, "left_semi")
+    return ready.unionByName(needed).select(*batch.columns)
+
+
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                checkpoint: str, output_mode: str = "append",
                available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:

@@ -20,7 +20,7 @@ from tidystats.schemas import FACT_COLUMNS, FACTS, SHEET_ROWS
 from tidystats.sources.dimension import dimension_load
 from tidystats.sources.facts import dimension_store
 from tidystats.sources.tables import spread
-from tidystats.streaming.common import (BATCH_COLUMN, read_batches, run_stream, stream_source,
+from tidystats.streaming.common import (BATCH_COLUMN, complete_sheets, read_batches, run_stream, stream_source,
                                         write_batch)
 
 LOAD_COUNTS = T.StructType([
@@ -52,7 +52,8 @@ def incremental_ingest(spark: SparkSession, source: str, regions_path: str, stor
     rows = stream_source(spark, source, SHEET_ROWS, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        facts = tidy_observations(spread(batch), prefix)
+        arrived = complete_sheets(spread(batch), f"{checkpoint.rstrip('/')}-sheets", batch_id, prefix)
+        facts = tidy_observations(arrived, prefix)
         write_batch(facts, f"{store}/facts", batch_id, ("table_code",))
         # Counted from the batch just written (its partitions only), so a
         # large batch is decoded once and never held in executor memory.
@@ -76,7 +77,8 @@ def arrival_load_counts(spark: SparkSession, source: str, out_dir: str, checkpoi
     rows = stream_source(spark, source, SHEET_ROWS, max_files_per_trigger)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        write_batch(workbook_counts(tidy_observations(spread(batch), prefix)), out, batch_id)
+        arrived = complete_sheets(spread(batch), f"{checkpoint.rstrip('/')}-sheets", batch_id, prefix)
+        write_batch(workbook_counts(tidy_observations(arrived, prefix)), out, batch_id)
 
     return run_stream(rows, count, checkpoint, available_now=available_now)
 

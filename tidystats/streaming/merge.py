@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidystats.operators.ingest import tidy_observations
-from tidystats.operators.versions import current_facts, source_published
+from tidystats.operators.versions import current_facts, source_published, workbook_facts
 from tidystats.plans.spec import ARCHIVE_SHEET_PREFIX
 from tidystats.schemas import FACT_KEY, SHEET_ROWS
 from tidystats.sources.tables import spread
-from tidystats.streaming.common import (BATCH_COLUMN, read_batches, run_stream, stream_source,
+from tidystats.streaming.common import (BATCH_COLUMN, complete_sheets, read_batches, run_stream, stream_source,
                                         write_batch)
 
 MERGE_COLUMNS = [*FACT_KEY, "value", "value_flag", "source_path", "row_no"]
@@ -43,15 +43,15 @@ WINNERS = T.StructType([
 def streaming_fact_merge(spark: SparkSession, source: str, releases: DataFrame, store_dir: str,
                          checkpoint: str, prefix: str = ARCHIVE_SHEET_PREFIX,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Stream workbook rows from ``source``; store each batch's winners per fact key."""
-    published = source_published(releases)
+    """Stream workbook rows from ``source``; store what each workbook states per fact key."""
     rows = stream_source(spark, source, SHEET_ROWS, max_files_per_trigger)
     out = f"{store_dir.rstrip('/')}/changes"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        facts = tidy_observations(spread(batch), prefix).select(*MERGE_COLUMNS)
-        winners = current_facts(facts, published).select(*MERGE_COLUMNS)
-        write_batch(winners, out, batch_id, ("table_code",))
+        rows = complete_sheets(spread(batch), f"{checkpoint.rstrip('/')}-sheets", batch_id, prefix)
+        # One row for each workbook: which of them counts is decided on reading, by the catalogue of that day.
+        write_batch(workbook_facts(tidy_observations(rows, prefix)).select(*MERGE_COLUMNS), out, batch_id,
+                    ("table_code",))
 
     return run_stream(rows, merge, checkpoint, available_now=available_now)
 
