@@ -20,10 +20,10 @@ from tidystats.operators import versions as V
 from tidystats.operators.indicators import per_capita_rate
 from tidystats.operators.relate import attribute_lookup, measure_pivot, member_filter, slice_facts
 from tidystats.plans import reports as R
-from tidystats.plans.etl import etl, stored_facts
+from tidystats.plans.etl import etl, merge_into_store, stored_facts
 from tidystats.plans.export import analysis_export as export
 from tidystats.plans.spec import ARCHIVE, ARCHIVE_SHEET_PREFIX, ReportSpec
-from tidystats.schemas import FACT_KEY, REGIONS, SERIES_KEY
+from tidystats.schemas import REGIONS, SERIES_KEY
 from tidystats.session import work_dir
 from tidystats.sources.dimension import dimension_load
 from tidystats.sources.facts import fact_store
@@ -204,14 +204,10 @@ def breakdown_over_total(spark: SparkSession, tables_dir: str, spec: ReportSpec
     group = ["table_code", "region", "dimension_2", "measure", "year"]
     rows = slice_facts(_obs(spark, tables_dir), unit=spec.count_unit)
     per = rows.groupBy(*group, "dimension_1").agg(F.max("value").alias("v"))
-    totals = (per.filter(F.col("dimension_1") == spec.total_pin)
-              .select(*group, F.col("v").alias("total_value")))
-    parts = per.filter(F.col("dimension_1").isNotNull() & (F.col("dimension_1") != spec.total_pin))
-    cond = [parts[k].eqNullSafe(totals[k]) for k in group]
-    joined = parts.join(totals, on=cond, how="inner")
-    return (joined.filter(F.col("v") > F.col("total_value"))
-            .select(*[parts[k] for k in group], parts["dimension_1"],
-                    F.col("v").alias("breakdown_value"), "total_value"))
+    total = F.max(F.when(F.col("dimension_1") == spec.total_pin, F.col("v"))).over(Window.partitionBy(*group))
+    return (per.withColumn("total_value", total)
+            .filter((F.col("dimension_1") != spec.total_pin) & (F.col("v") > F.col("total_value")))
+            .select(*group, "dimension_1", F.col("v").alias("breakdown_value"), "total_value"))
 
 
 def regions_missing_report(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:
@@ -326,14 +322,20 @@ def release_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.release_arrivals(read_table(spark, tables_dir, "releases"))
 
 
-def release_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each fact key with the value of its most recently published release."""
-    return V.release_upsert(_obs(spark, tables_dir), read_table(spark, tables_dir, "releases"))
+def release_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the facts into a stored table that keeps the newest published value of each.
+
+    The table lies in ``out_dir`` (default: a new folder below the shared
+    checkpoint folder). Facts it already holds stay unless a newer release
+    restates them. Returns the merged table.
+    """
+    return merge_into_store(spark, _obs(spark, tables_dir), read_table(spark, tables_dir, "releases"),
+                            out_dir or work_dir(spark, "release_upsert"))
 
 
 def latest_edition_trends(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:
     """National trends over only the newest published version of each fact."""
-    current = release_upsert(spark, tables_dir)
+    current = V.release_upsert(_obs(spark, tables_dir), read_table(spark, tables_dir, "releases"))
     return R.national_trends(current, spec).orderBy(F.col("year").asc_nulls_first())
 
 
@@ -345,14 +347,26 @@ def trends_by_edition(spark: SparkSession, tables_dir: str, spec: ReportSpec = A
     return R.national_trends(tagged, spec, by=("edition",)).filter(F.col("year").isNotNull())
 
 
+def release_impact(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE,
+                   prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Published figures that change once the arrived workbooks are merged into the facts.
+
+    For review before a release is merged; nothing is stored. The reports'
+    filters are on parts of the fact key, so only the rows they use are merged.
+    """
+    stored = _obs(spark, tables_dir).select(*M.MERGE_COLUMNS)
+    arrived = I.tidy_observations(_sheet_rows(spark, tables_dir), prefix).select(*M.MERGE_COLUMNS)
+    published = V.source_published(read_table(spark, tables_dir, "releases"))
+    return R.changed_figures(V.current_facts(stored, published),
+                             V.current_facts(stored.unionByName(arrived), published),
+                             _regions(spark, tables_dir), spec)
+
+
 def edition_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each fact's value changed from one edition to the next that restates it."""
     return V.edition_revisions(_obs(spark, tables_dir), read_table(spark, tables_dir, "releases"))
 
 
-FACT_KEY_COLUMNS = FACT_KEY
-
-
 # ---------------------------------------------------------------- ingest
 
 def _sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,9 +411,12 @@ def repeated_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_quarantine(spark: SparkSession, tables_dir: str,
-                      prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
-    """Workbook rows the load leaves out, with the reason."""
-    return I.ingest_quarantine(_sheet_rows(spark, tables_dir), prefix)
+                      prefix: str = ARCHIVE_SHEET_PREFIX, out_dir: str | None = None) -> DataFrame:
+    """Write the workbook rows the load leaves out, with the reason, to a table; return it."""
+    path = f"{out_dir or work_dir(spark, 'ingest_quarantine')}/quarantine"
+    left_out = I.ingest_quarantine(_sheet_rows(spark, tables_dir), prefix)
+    left_out.write.mode("overwrite").parquet(path)
+    return spark.read.schema(left_out.schema).parquet(path)
 
 
 # ---------------------------------------------------------------- load and store
@@ -579,13 +596,10 @@ def region_share_of_national(spark: SparkSession, tables_dir: str,
     rows = slice_facts(_obs(spark, tables_dir), unit=spec.count_unit).filter(
         F.col("year").isNotNull())
     per_label = rows.groupBy(*key, "region").agg(F.max("value").alias("value"))
-    national = (per_label.filter(F.col("region") == spec.national_region)
-                .select(*[F.col(k).alias(f"n_{k}") for k in key],
-                        F.col("value").alias("national_value")))
-    regional = per_label.join(_regions(spark, tables_dir).select("region", "code"),
-                              on="region", how="inner")
-    cond = [regional[k].eqNullSafe(national[f"n_{k}"]) for k in key]
-    joined = regional.join(national, on=cond, how="left")
+    national = F.max(F.when(F.col("region") == spec.national_region, F.col("value"))).over(
+        Window.partitionBy(*key))
+    joined = per_label.withColumn("national_value", national).join(
+        _regions(spark, tables_dir).select("region", "code"), on="region", how="inner")
     share = round_half_up(safe_div(F.col("value") * 100.0, F.col("national_value")), 2)
     return joined.select(*key, "code", "value", "national_value", share.alias("share_pct"))
 

@@ -179,6 +179,36 @@ def report_year_tables(obs: DataFrame, regions: DataFrame, spec: ReportSpec = AR
             staffing(obs, regions, spec, spec.report_year, pivot))
 
 
+def report_figures(facts: DataFrame, regions: DataFrame, spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Every figure of the three reports in long form: ``report, year, code, figure, value``."""
+    year = F.lit(spec.report_year)
+    reports = {
+        "national_trends": national_trends(facts, spec).withColumn("code", F.lit(None).cast("string")),
+        "capacity_by_region": capacity(facts, regions, spec, spec.report_year).withColumn("year", year),
+        "staffing_by_region": staffing(facts, regions, spec, spec.report_year).withColumn("year", year),
+    }
+    parts = []
+    for name, report in reports.items():
+        figures = [c for c in report.columns if c not in ("year", "code", "name_en", "population")]
+        wide = report.select("year", "code", *[F.col(c).cast("double").alias(c) for c in figures])
+        parts.append(wide.unpivot(["year", "code"], figures, "figure", "value").withColumn("report", F.lit(name)))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def changed_figures(old: DataFrame, new: DataFrame, regions: DataFrame, spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Report figures that differ between two states of the facts, with both values and the change.
+
+    A figure that one side lacks is NULL there, and so is its change.
+    """
+    both = report_figures(old, regions, spec).withColumn("is_new", F.lit(False)).unionByName(
+        report_figures(new, regions, spec).withColumn("is_new", F.lit(True)))
+    pairs = both.groupBy("report", "year", "code", "figure").agg(
+        F.max(F.when(~F.col("is_new"), F.col("value"))).alias("old_value"),
+        F.max(F.when(F.col("is_new"), F.col("value"))).alias("new_value"))
+    return (pairs.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .withColumn("change", F.col("new_value") - F.col("old_value")))
+
+
 FINDINGS_COLUMNS = [
     "first_year", "last_year",
     "hospitals_first", "hospitals_last", "hospitals_pct_change",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,9 +41,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
 
     Rows are tagged with the batch id, which is the last partition level;
     dynamic partition overwrite replaces only the partitions this batch
-    writes.
+    writes. Rows are rebalanced by partition first, so a batch adds few files.
     """
     tagged = df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+    if partition_by:
+        tagged = tagged.hint("rebalance", *map(F.col, partition_by))
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, BATCH_COLUMN).parquet(path))
 
@@ -91,10 +94,8 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """Everything the idempotent sink holds at ``path``, with the batch column."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
-        df = spark.read.schema(full).parquet(path)
-        df.inputFiles()
-        return df
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], full)
         raise
