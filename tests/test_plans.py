@@ -5,7 +5,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidystats.operators.indicators import positions
+from tidystats.operators.versions import release_upsert
 from tidystats.plans import jobs
+from tidystats.sources.tables import read_table
 
 
 @pytest.fixture(autouse=True)
@@ -34,7 +36,7 @@ def test_capacity_reads_only_needed_columns(spark, sf001):
         assert "dimension_2" not in scan and "obs_id" not in scan
 
 
-@pytest.mark.parametrize("name", ["headline_findings", "release_upsert", "etl_load_rows",
+@pytest.mark.parametrize("name", ["headline_findings", "latest_edition_trends", "etl_load_rows",
                                   "per_capita_all_measures", "league_movement"])
 def test_no_python_stage(spark, sf001, name):
     if name == "etl_load_rows":
@@ -91,7 +93,7 @@ def test_broadcast_only_within_the_bound(spark):
 
 
 def test_facts_look_up_the_catalogue_without_a_shuffle(spark, sf001):
-    plan = _plan(jobs.release_upsert(spark, sf001))
+    plan = _plan(release_upsert(read_table(spark, sf001, "observations"), read_table(spark, sf001, "releases")))
     join = [line for line in plan.splitlines() if "BroadcastHashJoin" in line][0]
     # the facts stream through; the one-row-per-workbook catalogue is built
     assert "LeftOuter" in join and "BuildRight" in join

@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tidystats.plans import reports as R
-from tidystats.plans.etl import MissingInputError
 from tidystats.plans.spec import ARCHIVE, ReportSpec
 from tidystats.sources.results import findings_json, result_csv
 
@@ -27,11 +25,6 @@ def _counted_csv(df: DataFrame, path: str, name: str) -> int:
 def analysis_export(spark: SparkSession, obs: DataFrame, regions: DataFrame, out_dir: str,
                     spec: ReportSpec = ARCHIVE) -> DataFrame:
     """Write the reports and findings under ``out_dir``; one row per result with its count."""
-    try:
-        obs.schema
-        obs.inputFiles()
-    except AnalysisException as err:
-        raise MissingInputError("the stored fact table is missing") from err
     out = out_dir.rstrip("/")
     national = R.national_trends(obs, spec).orderBy(F.col("year").asc_nulls_first()).persist()
     cap = R.capacity_by_region(obs, regions, spec).persist()
