@@ -10,6 +10,7 @@ feature and pair.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from itertools import combinations
 from typing import NamedTuple
 
@@ -32,15 +33,13 @@ def features(text: str) -> list[float]:
     if not words:
         return [0.0] * len(FEATURES)
     n, size, lines = len(words), len(text), text.split("\n")
-    distinct = set(words)
     same = sum(map(str.__eq__, words, words[1:]))
-    # A word of every hundredth place stands for the commonest one.
-    common = max(map(words.count, set(words[::max(1, n // 8)])))
+    counts = Counter(words)
     marks = _MARK.findall(text)
-    return [float(n), size / n, len(distinct) / n, same / n, common / n,
+    return [float(n), size / n, len(counts) / n, same / n, max(counts.values()) / n,
             sum(map(len, _DIGIT.findall(text))) / size, sum(map(len, _UPPER.findall(text))) / size,
             sum(map(len, marks)) / size, len(marks) / n, float(len(lines)), len(set(lines)) / len(lines),
-            n / len(lines), text.count(".") / n, sum(len(word) > 12 for word in distinct) / len(distinct)]
+            n / len(lines), text.count(".") / n, sum(len(word) > 12 for word in counts) / len(counts)]
 
 
 class AdditiveModel(NamedTuple):
