@@ -7,10 +7,15 @@ block of text, for which the Burrows-Wheeler transform is built. Backward extens
 of string intervals, breadth first, gives the common prefixes of neighbouring
 suffixes by increasing length. It stops at the wanted length: neighbours without a
 value by then share a string at least that long.
+
+A passage that stands in many texts, each time between other words, gives one hash
+more text than a block should hold. Such a hash is parted among several blocks. The
+strings that may stand in more than one of them are then counted by themselves.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -127,17 +132,37 @@ def _edges(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))).reshape(-1, 2)
 
 
+def _string_hashes(raw: bytes, length: int) -> np.ndarray:
+    """A hash of each string of ``length`` bytes, from those of its first and last bytes."""
+    size = 1 << length.bit_length() - 1
+    grams = _grams(raw, size)
+    return grams[:len(raw) - length + 1] * np.uint64(0x9E3779B97F4A7C15) ^ grams[length - size:]
+
+
+def with_pieces(distinct: DataFrame, block_bytes: int) -> DataFrame:
+    """The stretches with a ``piece``: which part of its hash, or NULL if the hash fits a block.
+
+    Each piece holds about ``block_bytes`` of text.
+    """
+    size = F.sum(F.length("stretch"))
+    # With the copies, this reads the same columns as the join, so Spark shuffles the stretches once for both.
+    large = (distinct.groupBy("hash").agg(F.ceil(size / block_bytes).alias("pieces"), F.sum("copies").alias("all"))
+             .where("pieces > 1 and all > 1").select("hash", "pieces"))
+    return (distinct.join(F.broadcast(large), "hash", "left")
+            .withColumn("piece", F.pmod(F.xxhash64("digest"), F.col("pieces"))).drop("pieces"))
+
+
 def _blocks(batches, size: int) -> Iterator[list[dict]]:
-    """Rows in groups of about ``size`` bytes of text that never part a hash."""
+    """Rows in groups of about ``size`` bytes of text that never part a piece, or a hash without pieces."""
     held, n, last = [], 0, None
     for batch in batches:
         for row in batch.to_pylist():
-            if n >= size and row["hash"] != last:
+            if n >= size and (row["hash"], row["piece"]) != last:
                 yield held
                 held, n = [], 0
             held.append(row)
             n += len(row["stretch"])
-            last = row["hash"]
+            last = row["hash"], row["piece"]
     if held:
         yield held
 
@@ -192,11 +217,39 @@ def dedup_substrings(docs: DataFrame, length: int = 200, filter_bits: int = 1 <<
             flags |= np.repeat([row["copies"] > 1 for row in block], [len(text) for text in texts])
             runs = [_edges(flags[end - len(text):end - length]).astype("<i4").tobytes()
                     for end, text in zip(ends, texts, strict=True)]
-            some = [i for i, run in enumerate(runs) if run]
-            yield pa.RecordBatch.from_arrays([pa.array([block[i]["digest"] for i in some], pa.binary()),
-                                              pa.array([runs[i] for i in some], pa.binary())], ["digest", "runs"])
-
-    repeated = distinct.repartition("hash").sortWithinPartitions("hash").mapInArrow(expand, "digest binary, runs binary")
+            # Stretches of a parted hash go on with their text, for the comparison with other blocks.
+            parted = [row["stretch"] if row["piece"] is not None else None for row in block]
+            some = [i for i, run in enumerate(runs) if run or parted[i]]
+            columns = [[block[i]["digest"] for i in some], [runs[i] for i in some], [parted[i] for i in some]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["digest", "runs", "text"])
+
+    compared = (with_pieces(distinct, block_bytes).repartition("hash", "piece").sortWithinPartitions("hash", "piece")
+                .mapInArrow(expand, "digest binary, runs binary, text binary").checkpoint())
+    parted = compared.where("text is not null")
+
+    def string_hashes(part: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([_string_hashes(raw, length) for raw in part["text"].to_pylist()])
+
+    strings_twice = rows.sparkSession.sparkContext.broadcast(twice_seen(parted, string_hashes, filter_bits))
+
+    def strings(part: pa.RecordBatch) -> pa.RecordBatch:
+        """Strings that may stand in several blocks: with their place, or once without if known to be repeated."""
+        known, single = set(), []
+        for digest, runs, raw in zip(*(part[name].to_pylist() for name in ("digest", "runs", "text")), strict=True):
+            repeated = np.zeros(len(raw) - length + 1, bool)
+            for start, end in np.frombuffer(runs, "<i4").reshape(-1, 2).tolist():
+                repeated[start:end] = True
+            maybe = suspects(strings_twice.value, _string_hashes(raw, length))
+            known.update(xxhash.xxh3_128_digest(raw[at:at + length]) for at in np.flatnonzero(maybe & repeated).tolist())
+            single.extend((xxhash.xxh3_128_digest(raw[at:at + length]), digest, struct.pack("<2i", at, at + 1))
+                          for at in np.flatnonzero(maybe & ~repeated).tolist())
+        columns = zip(*single, *((string, None, None) for string in known), strict=True) if single or known else [[]] * 3
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["string", "digest", "runs"])
+
+    across = (map_slices(parted, strings, "string binary, digest binary, runs binary").groupBy("string")
+              .agg(F.count("*").alias("n"), F.collect_list(F.when(F.col("digest").isNotNull(), F.struct("digest", "runs")))
+                   .alias("places")).where("n > 1").select(F.inline("places")))
+    repeated = compared.where("length(runs) > 0").select("digest", "runs").unionByName(across)
     removed = (found.select("id", "version", "start", "digest").join(repeated, "digest")
                .groupBy("id", "version").agg(F.collect_list(F.struct("start", "runs")).alias("found")))
 
