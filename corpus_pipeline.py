@@ -49,8 +49,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of ten words from the benchmark."""
-    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    """Drop documents that hold a passage of ten words from the benchmark.
+
+    Shorter items have no such passage. They may be common words, so they drop nothing.
+    """
+    benchmark = spark.read.parquet(table_path(sf_dir, "benchmark")).where(
+        F.size(decontamination.words_of(F.col("text"))) >= 10)
     found = decontamination.contamination(docs, benchmark).where("n_hit > 0")
     return docs.join(found, "doc_id", "left_anti")
 
