@@ -72,12 +72,13 @@ def encoded(a: Column) -> Column:
 def successors(rows: DataFrame, key: str) -> DataFrame:
     """For each row the next one by ascending ``key``, the first one after the last: ``row, next`` structs.
 
+    Rows with the same key follow each other by their other columns, in the order given.
     Rows are range-partitioned and ordered within each part. The first row of
     each part, one for each task, closes the gap to the part before.
     """
     packed = rows.select(F.struct(key, *(c for c in rows.columns if c != key)).alias("row"))
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (packed.repartitionByRange(parts, F.col(f"row.{key}"), F.xxhash64("row"))
+    ranged = (packed.repartitionByRange(parts, "row")
               .withColumn("part", F.spark_partition_id()).checkpoint())
     firsts = ranged.groupBy("part").agg(F.min("row").alias("first"))
     order = Window.partitionBy(F.lit(0)).orderBy("part")
@@ -93,18 +94,23 @@ def edited_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     In ``edited`` the last half of the characters (rounded down) is replaced by as
     many from the start of the next document by id, or all it has. The first
-    document comes after the last. Ids must be unique; rows without one are left
-    out. NULL texts count as empty.
+    document comes after the last. Every row gives one row: those without an id come
+    first, and those that repeat an id follow each other by a hash of the text. NULL
+    texts count as empty.
     """
-    rows = id_and_text(docs, id_col, text_col).where("id is not null")
-    order = successors(rows.select("id", F.length("text").alias("n")), "id")
-    wanted = order.select(F.col("next.id").alias("sender"), F.col("row.id").alias("receiver"),
+    rows = id_and_text(docs, id_col, text_col).select(
+        F.coalesce("id", F.lit(-(1 << 63))).alias("id"), F.xxhash64("text").alias("version"), "text")
+    order = successors(rows.select("id", "version", F.length("text").alias("n")), "id")
+    # The order holds every row, so each text is needed only once.
+    texts = rows.dropDuplicates(["id", "version"])
+    wanted = order.select(F.col("next.id").alias("sender"), F.col("next.version").alias("sender_version"),
+                          F.col("row.id").alias("receiver"), F.col("row.version").alias("receiver_version"),
                           F.floor(F.col("row.n") / 2).cast("int").alias("half"))
     # A document sends its neighbour only the characters that the edit needs, and its sketch.
-    sent = (rows.join(wanted, rows["id"] == wanted["sender"])
-            .select("receiver", "half", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"),
+    sent = (texts.join(wanted, (F.col("id") == F.col("sender")) & (F.col("version") == F.col("sender_version")))
+            .select("receiver", "receiver_version", "half", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"),
                     sketch(F.col("text")).alias("next_sketch")))
-    return (rows.join(sent, rows["id"] == sent["receiver"])
-            .select(F.col("id").alias("doc_id"), "text",
+    return (texts.join(sent, (F.col("id") == F.col("receiver")) & (F.col("version") == F.col("receiver_version")))
+            .select(F.nullif("id", F.lit(-(1 << 63))).alias("doc_id"), "text",
                     F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - F.col("half")), "start")
                     .alias("edited"), "next_sketch"))
