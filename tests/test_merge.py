@@ -5,10 +5,13 @@ import glob
 
 from pyspark.sql import functions as F
 from tidystats.operators.quality import conflicting_facts, flag_profile
+from tidystats.operators.versions import release_upsert
+from tidystats.plans import jobs
 from tidystats.plans.etl import merge_into_store
 from tidystats.plans.reports import changed_figures
 from tidystats.plans.spec import ARCHIVE
 from tidystats.sources.facts import fact_store
+from tidystats.sources.tables import read_table
 
 FACTS = ("table_code string, region string, dimension_1 string, dimension_2 string, measure string, year int, "
          "unit string, value double, value_flag string, source_path string, row_no int")
@@ -62,3 +65,10 @@ def test_many_input_partitions_give_few_files(spark, tmp_path):
     rows = spark.createDataFrame([fact(float(i), table=f"t{i % 3}") for i in range(300)], FACTS).repartition(40)
     assert fact_store(rows.withColumn("statistic", F.lit("s")), str(tmp_path / "facts")) == {"rows": 300, "numeric": 300, "flagged": 0}
     assert len(glob.glob(f"{tmp_path}/facts/*/*.parquet")) == 3
+
+
+def test_newest_edition_is_merged_into_the_stored_facts(spark, sf0001, tmp_path):
+    got = jobs.release_upsert(spark, sf0001, str(tmp_path / "store"))
+    wanted = release_upsert(read_table(spark, sf0001, "observations"), read_table(spark, sf0001, "releases"))
+    assert len(glob.glob(str(tmp_path / "store" / "version=*"))) == 2
+    assert got.count() == wanted.count() and got.exceptAll(wanted.select(got.columns)).isEmpty()

@@ -327,10 +327,15 @@ def release_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
     The table lies in ``out_dir`` (default: a new folder below the shared
     checkpoint folder). Facts it already holds stay unless a newer release
-    restates them. Returns the merged table.
+    restates them. The facts of earlier editions are stored first, then those of the
+    newest edition are merged into them. Returns the merged table.
     """
-    return merge_into_store(spark, _obs(spark, tables_dir), read_table(spark, tables_dir, "releases"),
-                            out_dir or work_dir(spark, "release_upsert"))
+    facts, releases = _obs(spark, tables_dir), read_table(spark, tables_dir, "releases")
+    store = out_dir or work_dir(spark, "release_upsert")
+    editions = V.source_editions(releases)
+    newest = editions.where(F.col("edition") == F.lit(editions.agg(F.max("edition")).first()[0])).select("source_path")
+    merge_into_store(spark, facts.join(newest, "source_path", "left_anti"), releases, store)
+    return merge_into_store(spark, facts.join(newest, "source_path", "left_semi"), releases, store)
 
 
 def latest_edition_trends(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:
