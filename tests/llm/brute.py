@@ -1,7 +1,9 @@
 """Plain single-machine versions of the corpus operators, to compare results with."""
 
 import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import xxhash
@@ -109,3 +111,50 @@ def contamination(docs, items, span=10):
                     found |= held
         out[doc] = (len(words), len(hit), sorted(found))
     return out
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def ranked(docs, items, top=10):
+    """Item, rank, document and score of the best documents of each item."""
+    counts = [(doc, Counter(TERM.findall(ascii_lower(text or "")))) for doc, text in docs]
+    n_docs, n_words = sum(1 for _, c in counts if c), sum(sum(c.values()) for _, c in counts)
+    df = Counter(term for _, c in counts for term in c)
+    terms, out = defaultdict(set), []
+    for item, text in items:
+        terms[item] |= set(TERM.findall(ascii_lower(text or "")))
+    for item, wanted in terms.items():
+        found = []
+        for doc, c in counts:
+            size = 10 + 90 * sum(c.values()) * n_docs // max(1, n_words)
+            score = sum(math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 8 * size))
+                        for t in wanted if c[t])
+            if score > 0:
+                found.append((-score, doc))
+        out += [(item, rank, doc, -score) for rank, (score, doc) in enumerate(sorted(found)[:top], 1)]
+    return out
+
+
+def trie(rows, rebuild=True):
+    """Figures of every distinct opening of conversations given as (conversation, turn, role, text)."""
+    held = defaultdict(list)
+    for conv, turn, role, text in rows:
+        held[conv].append((turn is not None, turn or 0, role or "", text or ""))
+    turns = {conv: [turn[2:] for turn in sorted(found)] for conv, found in held.items()}
+    nodes, below, done, length = defaultdict(list), defaultdict(list), {}, {}
+    for conv, own in turns.items():
+        taken = zlib.crc32(str(conv).encode()) % 4 if rebuild else 0
+        path = turns.get(conv - conv % 20, [])[:taken] + own[taken:]
+        length[conv] = len(path)
+        for depth in range(len(path) + 1):
+            nodes[tuple(path[:depth])].append(conv)
+    for node in nodes:
+        if node:
+            below[node[:-1]].append(node)
+    for node in sorted(nodes, key=len, reverse=True):
+        words = len(re.findall(r"[^\x20\x09-\x0D]+", node[-1][1])) if node else 0
+        ends = ",".join(str(conv) for conv in sorted(nodes[node]) if length[conv] == len(node))
+        done[node] = (min(nodes[node]), len(node), min(nodes[node[:-1]]) if node else None, len(nodes[node]), len(below[node]),
+                      sum(done[c][5] for c in below[node]) or 1, (len(nodes[node]) - 1) * words + sum(done[c][6] for c in below[node]), sha(ends))
+    return list(done.values())

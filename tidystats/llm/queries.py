@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystats.llm import (byte_bpe, decontamination, language, line_dedup, quality, secret_scan, simhash, sketches,
-                           substring_dedup, token_counts)
+from tidystats.llm import (byte_bpe, decontamination, language, line_dedup, prefix_trie, quality, ranked_search,
+                           secret_scan, simhash, sketches, substring_dedup, token_counts, url_filter)
 from tidystats.sources.tables import table_path
 
 
@@ -106,3 +106,24 @@ def repeated_spans_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without any string of 200 bytes that occurs twice, as counts and a digest."""
     found = substring_dedup.dedup_substrings(_table(spark, tables_dir, "documents"), length=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+#: Hosts and starts of paths that are decided by hand.
+URL_RULES = {"org/": url_filter.ALLOW, "example.org/es/": url_filter.BLOCK, "example.org/en/1": url_filter.BLOCK,
+             "com/fr/": url_filter.ALLOW, "com/de/": url_filter.BLOCK}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep every web page by its URL: written rules first, then rules mined from what these decide."""
+    return url_filter.filter_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best by its words."""
+    return ranked_search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), top=10)
+
+
+def shared_openings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix trie of all conversations, rebuilt so that those of one family of 20 share openings."""
+    turns = prefix_trie.ordered_turns(_table(spark, tables_dir, "conversations"), "conv_id", "turn", "role", "text")
+    return prefix_trie.prefix_trie(prefix_trie.with_borrowed_openings(turns, family=20))
