@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,8 @@ def test_etl_load_counts(spark, sf0001, scratch):
 def test_result_csv_keeps_every_text(spark, scratch):
     rows = [(1, " padded "), (2, ""), (3, None), (4, 'a "quote", a comma'), (5, "two\nlines"), (6, "back\\slash")]
     df = spark.createDataFrame(rows, "id int, name string")
-    result_csv(df, f"{scratch}/texts-csv")
+    result_csv(df.coalesce(1).sortWithinPartitions("id"), f"{scratch}/texts-csv")
+    raw = next(Path(f"{scratch}/texts-csv").glob("*.csv")).read_text()
+    assert raw == 'id,name\n1, padded \n2,""\n3,\n4,"a ""quote"", a comma"\n5,"two\nlines"\n6,back\\slash\n'
     got = read_result_csv(spark, f"{scratch}/texts-csv", df.schema)
     assert sorted(map(tuple, got.collect())) == rows

@@ -1,7 +1,7 @@
-r"""Report files: CSV results and nested JSON findings, and their readers.
+"""Report files: CSV results and nested JSON findings, and their readers.
 
 A result is written as a folder of CSV parts with one header row per part,
-no index column and NULL as ``\N``; reading it back with the
+no index column, NULL as an empty field and empty text as ``""``; reading it back with the
 declared schema gives the same rows with numbers as numbers. Findings are
 written as nested JSON objects with NULL fields kept. Reading a path that
 does not exist gives an empty table with the declared columns, so a front
@@ -21,23 +21,23 @@ def _is_missing_path(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
 
-# NULL is written as \N, so that it differs from an empty text; quotes are doubled.
-_CSV = {"header": True, "nullValue": "\\N", "emptyValue": "", "quote": '"', "escape": '"', "multiLine": True,
+# Quotes are doubled, and white space stays.
+_CSV = {"header": True, "quote": '"', "escape": '"', "multiLine": True,
         "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EMPTY = "\ufdd0"  # a character that no text has; the reader gives it for "", which it could not tell from NULL
 
 
 def result_csv(df: DataFrame, path: str) -> None:
     """Write a result as CSV with a header, replacing an earlier copy."""
-    df.write.mode("overwrite").options(**_CSV, quoteAll=True).csv(path)
+    df.write.mode("overwrite").options(**_CSV).csv(path)
 
 
 def read_result_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV result with its declared schema; a missing path reads as empty."""
     try:
-        df = (spark.read.schema(schema).options(**_CSV)
-              .option("mode", "FAILFAST").csv(path))
-        df.schema
-        return df
+        df = spark.read.schema(schema).options(**_CSV, emptyValue=_EMPTY).option("mode", "FAILFAST").csv(path)
+        texts = {f.name for f in schema if isinstance(f.dataType, T.StringType)}
+        return df.select(*[F.when(df[c] == _EMPTY, "").otherwise(df[c]).alias(c) if c in texts else df[c] for c in df.columns])
     except AnalysisException as err:
         if _is_missing_path(err):
             return spark.createDataFrame([], schema)
