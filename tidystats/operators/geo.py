@@ -8,10 +8,12 @@ depths, so the coordinates are parsed per geometry type. Only exterior rings
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidystats.operators.indicators import minmax_scale
+from tidystats.operators.indicators import attach_row, minmax_scale
 
 RING = "array<array<double>>"
 POLYGON = f"array<{RING}>"
@@ -135,3 +137,24 @@ def feature_metric_join(features: DataFrame, regions: DataFrame, metrics: DataFr
     return scaled.select("feature_id", "name", "code",
                          F.coalesce(F.col("__label"), F.col("name")).alias("display_name"),
                          "metric", "scaled")
+
+
+def feature_metrics(features: DataFrame, regions: DataFrame, reports: DataFrame, metrics: Iterable[str],
+                    label: str = "name_en") -> DataFrame:
+    """Every distinct feature once for each metric, with geometry: code, display name, value and 0-1 scale value.
+
+    ``reports`` has one row per ``code`` with ``label`` and a column for each metric. The scale
+    runs from the smallest to the largest value of the whole report.
+    """
+    metrics = list(metrics)
+    bounds = reports.agg(*[f(m).alias(f"{m} {f.__name__}") for m in metrics for f in (F.min, F.max)])
+    codes = regions.select(F.col("region").alias("name"), "code")
+    wide = distinct_features(features).join(codes, "name", "left").join(reports, "code", "left")
+    scaled = attach_row(wide, bounds).select(
+        "feature_id", "name", "code", "geometry", F.coalesce(label, "name").alias("display_name"),
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.col(f"{m} min").alias("lo"),
+                                     F.col(f"{m} max").alias("hi")) for m in metrics])).alias("m"))
+    value, lo, hi = F.col("m.value"), F.col("m.lo"), F.col("m.hi")
+    scale = F.when(value.isNull(), F.lit(None).cast("double")).when(hi == lo, 0.0).otherwise((value - lo) / (hi - lo))
+    return scaled.select(F.col("m.metric").alias("metric"), "feature_id", "name", "code", "display_name",
+                         value.alias("value"), scale.alias("scaled"), "geometry")

@@ -32,6 +32,11 @@ def _attach(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
             .drop(_ONE))
 
 
+def attach_row(df: DataFrame, row: DataFrame) -> DataFrame:
+    """Every row of ``df`` with the columns of the single row of ``row``, a global aggregate."""
+    return _attach(df, row, ())
+
+
 def per_capita_rate(df: DataFrame, cols: Mapping[str, str], population: str = "population",
                     per: int = 100000, digits: int = 1) -> DataFrame:
     """``value * per / population`` (multiplied first), rounded half away from zero.

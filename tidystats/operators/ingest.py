@@ -192,13 +192,14 @@ def _text_field(pos: str, blank_as_null: bool, absent_as_null: bool) -> Column:
     return value
 
 
-def tidy_observations(rows: DataFrame, prefix: str) -> DataFrame:
+def tidy_observations(rows: DataFrame, prefix: str, with_text: bool = False) -> DataFrame:
     """Long fact rows from workbook rows: one per data row with a non-blank region.
 
     Repeated input rows stay repeated. Text is trimmed of Unicode white space;
     statistic and measure are '' when blank or absent, unit '' when blank and
     NULL when the sheet has no unit column, dimensions NULL when blank or
-    absent. Year and value follow the cell decoding rules.
+    absent. Year and value follow the cell decoding rules. ``with_text`` adds the
+    sheet and the value cell's trimmed text (``raw_text``), to review values with.
     """
     aligned = data_rows(rows, prefix)
     region = cell_text_at("cells", "region_pos")
@@ -217,6 +218,7 @@ def tidy_observations(rows: DataFrame, prefix: str) -> DataFrame:
         _text_field("unit_pos", False, True).alias("unit"),
         decoded.getField("value").alias("value"),
         decoded.getField("value_flag").alias("value_flag"),
+        *(["sheet", cell_text_at("cells", "value_pos").alias("raw_text")] if with_text else []),
     )
 
 

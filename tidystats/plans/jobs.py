@@ -18,16 +18,21 @@ from tidystats.operators import ingest as I
 from tidystats.operators import quality as Q
 from tidystats.operators import versions as V
 from tidystats.operators.indicators import per_capita_rate
+from tidystats.operators.labels import repair_labels
 from tidystats.operators.relate import attribute_lookup, measure_pivot, member_filter, slice_facts
 from tidystats.plans import reports as R
 from tidystats.plans.etl import etl, merge_into_store, stored_facts
 from tidystats.plans.export import analysis_export as export
+from tidystats.plans.merge import CURRENT_FACTS, merge_facts
+from tidystats.plans.provenance import figure_sources
 from tidystats.plans.spec import ARCHIVE, ARCHIVE_SHEET_PREFIX, ReportSpec
-from tidystats.schemas import REGIONS, SERIES_KEY
+from tidystats.schemas import OBSERVATIONS, REGIONS, SERIES_KEY
 from tidystats.session import work_dir
+from tidystats.sources.boundaries import write_collections
 from tidystats.sources.dimension import dimension_load
 from tidystats.sources.facts import fact_store
 from tidystats.sources.results import findings_json, read_findings_json, read_result_csv, result_csv
+from tidystats.sources.store import VersionedStore
 from tidystats.sources.tables import read_table, spread, table_path
 from tidystats.streaming import ingest as S
 from tidystats.streaming import merge as M
@@ -698,3 +703,77 @@ def breakdown_share_of_total(spark: SparkSession, tables_dir: str,
     share = round_half_up(safe_div(F.col("beds") * 100.0, F.col("total_beds")), 1)
     return joined.select("year", "code", "dimension_1", "beds", "total_beds",
                          share.alias("share_pct"))
+
+
+# ---------------------------------------------------------------- review
+
+def report_provenance(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """The workbook row behind every published figure, and what the newest workbook says instead."""
+    published = V.source_published(read_table(spark, tables_dir, "releases"))
+    return figure_sources(_obs(spark, tables_dir), _regions(spark, tables_dir), published, spec)
+
+
+def region_label_repair(spark: SparkSession, tables_dir: str, spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """The intended region of every label in facts and boundaries that is no member of the dimension."""
+    regions = _regions(spark, tables_dir).select("region", "code")
+    known = regions.unionByName(spark.createDataFrame([(spec.national_region, None)], "region string, code string"))
+    facts = _obs(spark, tables_dir).groupBy(F.col("region").alias("label")).agg(F.count(F.lit(1)).alias("n_rows"))
+    features = (_boundaries(spark, tables_dir).where("name is not null").groupBy(F.col("name").alias("label"))
+                .agg(F.count_distinct("feature_id").alias("n_features")))
+    labels = facts.join(features, "label", "full").fillna(0, ["n_rows", "n_features"])
+    unknown = labels.join(known.select(F.col("region").alias("label")), "label", "left_anti")
+    return repair_labels(unknown, known).select("label", "distance", "n_candidates", "region", "code", "n_rows", "n_features")
+
+
+def implausible_values(spark: SparkSession, tables_dir: str, prefix: str = ARCHIVE_SHEET_PREFIX,
+                       change_unit: str = "Veränderung in %") -> DataFrame:
+    """Newly arrived values far from the stored history of their series, to review before merging.
+
+    Values in ``change_unit`` are changes, which have no usual size.
+    """
+    arrived = (I.tidy_observations(_sheet_rows(spark, tables_dir), prefix, with_text=True)
+               .where(~F.col("unit").eqNullSafe(change_unit))
+               .select("source_path", "sheet", "row_no", *SERIES_KEY[:-1], "year", "unit", "raw_text", "value").distinct())
+    return Q.implausible_values(arrived, _obs(spark, tables_dir))
+
+
+def map_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, spec: ReportSpec = ARCHIVE) -> DataFrame:
+    """Write a GeoJSON map file for each of the three map metrics and return what they show.
+
+    The files lie under ``maps`` in ``out_dir``, one folder for each metric.
+    """
+    pivot = R.regional_pivot(_obs(spark, tables_dir), spec, spec.report_year)
+    regions = _regions(spark, tables_dir)
+    beds = R.capacity(None, regions, spec, spec.report_year, pivot).select("code", "name_en", "beds_per_100k", "icu_beds_per_100k")
+    staff = R.staffing(None, regions, spec, spec.report_year, pivot).select("code", "beds_per_nursing_fte")
+    found = G.feature_metrics(_boundaries(spark, tables_dir), regions, beds.join(staff, "code", "left"),
+                              ["beds_per_100k", "icu_beds_per_100k", "beds_per_nursing_fte"])
+    properties = {name: F.col(name) for name in ("feature_id", "name", "code", "display_name", "value", "scaled")}
+    write_collections(found, f"{out_dir or work_dir(spark, 'map_export')}/maps", "metric", "feature_id", properties)
+    return found.drop("geometry").select("metric", "feature_id", "name", "code", "display_name", "value", "scaled")
+
+
+# ---------------------------------------------------------------- store in versions
+
+def fact_store_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None = None, loads: int = 4) -> DataFrame:
+    """Store the facts in several loads, then merge the small files these leave: files per table code before and after.
+
+    A load holds the facts of some of the workbooks, as they arrive over time.
+    """
+    store = VersionedStore(spark, out_dir or work_dir(spark, "fact_store_compaction"), OBSERVATIONS)
+    load = F.pmod(F.xxhash64("source_path"), F.lit(loads))
+    for number in range(loads):
+        loaded = store.append(_obs(spark, tables_dir).where(load == number))
+    after = store.files(store.compact())
+    before = store.files(loaded).select("table_code", F.col("n_files").alias("files_before"))
+    return after.join(before, "table_code").select("table_code", "n_rows", "files_before", F.col("n_files").alias("files_after"))
+
+
+def versioned_fact_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         prefix: str = ARCHIVE_SHEET_PREFIX) -> DataFrame:
+    """Merge the arrived workbooks into the stored current facts as a new version; what changed per table code."""
+    published = V.source_published(read_table(spark, tables_dir, "releases"))
+    store = VersionedStore(spark, out_dir or work_dir(spark, "versioned_fact_merge"), CURRENT_FACTS)
+    current = V.current_facts(_obs(spark, tables_dir), published)
+    store.append(current.hint("rebalance", F.col("table_code")))
+    return merge_facts(store, I.tidy_observations(_sheet_rows(spark, tables_dir), prefix), published)
