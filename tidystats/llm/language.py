@@ -47,9 +47,10 @@ def train(texts: DataFrame, lang_col: str = "lang", text_col: str = "text") -> T
         grams: dict[str, list[np.ndarray]] = {}
         for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist(), strict=True):
             grams.setdefault(lang, []).append(_trigrams(text))
-        counted = {lang: np.unique(np.concatenate(held), return_counts=True) for lang, held in grams.items()}
-        names = [lang for lang, (found, _) in counted.items() for _ in found]
-        found, n = (np.concatenate([np.empty(0, np.int64), *(held[i] for held in counted.values())]) for i in range(2))
+        counted = {lang: np.bincount(np.concatenate(held), minlength=_BUCKETS) for lang, held in grams.items()}
+        found = np.concatenate([np.empty(0, np.int64), *map(np.flatnonzero, counted.values())])
+        names = [lang for lang, held in counted.items() for _ in range(np.count_nonzero(held))]
+        n = np.concatenate([np.empty(0, np.int64), *(held[held > 0] for held in counted.values())])
         return pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(found, pa.int32()),
                                            pa.array(n, pa.int64())], ["lang", "bucket", "n"])
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidystats.llm.bloom import suspects, twice_seen
 from tidystats.llm.texts import id_and_text, map_slices
@@ -34,20 +35,11 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(key) for key in keys], np.uint64)
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = 1 << 27,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Texts without repeated lines: ``doc_id, n_lines, n_dropped, kept``.
+_NO_ID = -(1 << 63)
 
-    A line whose key (see ``line_key``) has ``min_chars`` characters or more and
-    occurs in ``min_docs`` rows or more stays only in the row with the largest
-    id that holds it; rows sharing that id all keep it. ``n_lines`` counts the
-    lines before. A NULL or empty text is one empty line. A NULL id ranks below
-    all others. Other columns are ignored.
 
-    ``filter_bits`` fixes the size of the Bloom filters; some ten bits for each
-    distinct line keep false suspects rare.
-    """
-    rows = id_and_text(docs, id_col, text_col).withColumn("id", F.coalesce("id", F.lit(-(1 << 63))))
+def _dropped_keys(rows: DataFrame, min_chars: int, min_docs: int, filter_bits: int) -> DataFrame:
+    """The keys of the lines that go, as a list for each ``id`` that loses any: ``id, dropped``."""
     seen_twice = rows.sparkSession.sparkContext.broadcast(
         twice_seen(rows, lambda part: _hashes([key for text in part["text"].to_pylist()
                                                for key in long_keys(text, min_chars)]), filter_bits))
@@ -65,8 +57,47 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_
     lines = map_slices(rows, suspect, "id long, key binary")
     repeated = (lines.groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
                 .where(F.col("n") >= min_docs).checkpoint())  # so that a hot line's join can be split
-    dropped = (lines.join(repeated, "key").where("id < keeper")
-               .groupBy("id").agg(F.collect_set("key").alias("dropped")))
+    return (lines.join(repeated, "key").where("id < keeper")
+            .groupBy("id").agg(F.collect_set("key").alias("dropped")))
+
+
+def without_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = 1 << 27,
+                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All rows and columns of ``docs``, with the texts that :func:`dedup_lines` keeps.
+
+    A text that loses no line stays as it is, NULL too.
+    """
+    ids = F.coalesce(docs[id_col].cast("long"), F.lit(_NO_ID)).alias("id")
+    others = [docs[c] for c in docs.columns if c != text_col]
+    rows = docs.select(ids, docs[text_col].alias("text"), F.struct(F.lit(0).alias("0"), *others).alias("row"))
+    dropped = _dropped_keys(id_and_text(docs, id_col, text_col).withColumn("id", F.coalesce("id", F.lit(_NO_ID))),
+                            min_chars, min_docs, filter_bits)
+
+    def drop(part: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [text if text is None or not keys else "\n".join(line for line in text.split("\n") if line_key(line) not in gone)
+                 for text, keys in zip(part["text"].to_pylist(), part["dropped"].to_pylist(), strict=True) for gone in [set(keys or ())]]
+        return pa.RecordBatch.from_arrays([part["row"], pa.array(texts, pa.string())], ["row", "text"])
+
+    joined = rows.join(dropped, "id", "left")
+    kept = map_slices(joined, drop, T.StructType([T.StructField("row", rows.schema["row"].dataType), T.StructField("text", T.StringType())]))
+    return kept.select(*[(kept["text"] if c == text_col else kept["row"][c]).alias(c) for c in docs.columns])
+
+
+def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_bits: int = 1 << 27,
+                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts without repeated lines: ``doc_id, n_lines, n_dropped, kept``.
+
+    A line whose key (see ``line_key``) has ``min_chars`` characters or more and
+    occurs in ``min_docs`` rows or more stays only in the row with the largest
+    id that holds it; rows sharing that id all keep it. ``n_lines`` counts the
+    lines before. A NULL or empty text is one empty line. A NULL id ranks below
+    all others. Other columns are ignored.
+
+    ``filter_bits`` fixes the size of the Bloom filters; some ten bits for each
+    distinct line keep false suspects rare.
+    """
+    rows = id_and_text(docs, id_col, text_col).withColumn("id", F.coalesce("id", F.lit(_NO_ID)))
+    dropped = _dropped_keys(rows, min_chars, min_docs, filter_bits)
 
     def drop(part: pa.RecordBatch) -> pa.RecordBatch:
         counts, removed, kept = [], [], []
@@ -82,4 +113,4 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, filter_
 
     result = map_slices(rows.join(dropped, "id", "left"), drop,
                         "doc_id long, n_lines long, n_dropped long, kept string")
-    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63))))
+    return result.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Bytes of text that one step of a Python task works on at a time.
 SLICE_BYTES = 4 << 20
@@ -26,7 +27,7 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows of about ``size`` bytes of text, one row at least."""
     start, held = 0, 0
-    for row, length in enumerate(pc.binary_length(batch[text]).to_pylist()):
+    for row, length in enumerate(pc.binary_length(batch[text]).fill_null(0).to_pylist()):
         if held and held + length > size:
             yield batch.slice(start, row - start)
             start, held = row, 0
@@ -35,7 +36,8 @@ def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -
         yield batch.slice(start)
 
 
-def map_slices(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_slices(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch],
+               schema: str | StructType) -> DataFrame:
     """Apply ``step`` to runs of rows holding a bounded amount of text."""
     def run(batches):
         for batch in batches:
@@ -45,8 +47,6 @@ def map_slices(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch]
     return rows.mapInArrow(run, schema)
 
 
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once for each row.
 
