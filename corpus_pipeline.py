@@ -3,8 +3,9 @@
 Each stage reads what the one before kept. All but the last return the columns of
 the documents table. ``run`` writes every stage's result as Parquet in the shared
 work folder and reads it back, so a lost executor never costs more than one stage.
-Stages tell documents apart by id: rows without one are dropped, and rows that repeat
-one are taken for copies.
+Stages that drop documents tell rows apart by a hash of all columns, so rows without an
+id or with the same one are documents of their own. They store the hashes of what
+goes, which is little, and leave it out where the table is read, instead of moving all texts.
 """
 
 from __future__ import annotations
@@ -19,33 +20,49 @@ from tidystats.session import work_dir
 from tidystats.sources.tables import table_path
 
 
-def _with_text(docs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
-    """The documents with new texts by id, and the character count to match."""
-    fresh = texts.select(F.col("doc_id").alias("new_id"), F.col(column).alias("new_text")).dropDuplicates(["new_id"])
-    joined = docs.join(fresh, docs["doc_id"] == fresh["new_id"])
-    new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
-    return joined.select(*[new[name].alias(name) if name in new else docs[name] for name in docs.columns])
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a hash of each row, in a column whose name they don't have."""
+    name = "row_key"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return docs.withColumn(name, F.xxhash64(*[docs[c] for c in docs.columns])), name
+
+
+def _stored_keys(keys: DataFrame, name: str) -> DataFrame:
+    """A table of hashes, stored so that Spark knows its size and can send a small one to the documents."""
+    path = work_dir(keys.sparkSession, "corpus_keys")
+    keys.toDF(name).distinct().write.parquet(path)
+    return keys.sparkSession.read.schema(f"`{name}` long").parquet(path)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents written in a known language, judged by text, label and source."""
+    rows, key = _keyed(docs)
     source = F.col("source").cast("string")
-    evidence = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"),
+    evidence = rows.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text"),
                            F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"),
                            source.alias("site"), source.alias("host"))
-    found = language.identify(evidence, language.train(docs)).where("language is not null")
-    return docs.join(found.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    found = language.identify(evidence, language.train(docs))
+    return rows.join(_stored_keys(found.where("language is null").select("id"), key), key, "left_anti").drop(key)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that at least three documents share from all but one of them."""
-    return _with_text(docs, line_dedup.dedup_lines(docs), "kept")
+    """Drop lines that at least three documents share from all but the one with the largest id.
+
+    Rows that share this id all keep the line; no row goes.
+    """
+    kept = line_dedup.without_repeated_lines(docs)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, words=3, max_distance=2)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates, and one of each set of equal rows."""
+    rows, key = _keyed(docs)
+    groups = simhash.near_duplicates(rows, words=3, max_distance=2, id_col=key).checkpoint()
+    others = _stored_keys(groups.where("doc_id != component_id").select("doc_id"), key)
+    repeated = _stored_keys(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id"), key)
+    kept = rows.join(others, key, "left_anti")
+    return (kept.join(repeated, key, "left_anti").unionByName(kept.join(repeated, key, "left_semi").dropDuplicates([key])).drop(key))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +70,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Shorter items have no such passage. They may be common words, so they drop nothing.
     """
+    rows, key = _keyed(docs)
     benchmark = spark.read.parquet(table_path(sf_dir, "benchmark")).where(
         F.size(decontamination.words_of(F.col("text"))) >= 10)
-    found = decontamination.contamination(docs, benchmark).where("n_hit > 0")
-    return docs.join(found, "doc_id", "left_anti")
+    found = decontamination.contamination(rows, benchmark, id_col=key)
+    return rows.join(_stored_keys(found.where("n_hit > 0").select("doc_id"), key), key, "left_anti").drop(key)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
