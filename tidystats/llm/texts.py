@@ -41,8 +41,12 @@ def map_slices(rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch]
     """Apply ``step`` to runs of rows holding a bounded amount of text."""
     def run(batches):
         for batch in batches:
+            part = None
             for part in slices(batch):
                 yield step(part)
+            # The batch goes before the next one comes, and what Arrow held for it goes back to the machine.
+            del batch, part
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
