@@ -11,6 +11,8 @@ goes, which is little, and leave it out where the table is read, instead of movi
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,21 @@ from tidystats.llm import byte_bpe, decontamination, language, line_dedup, simha
 from tidystats.session import work_dir
 from tidystats.sources.tables import table_path
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: Rows that Spark hands to Python at a time. Documents are long, and both sides hold a batch whole.
+BATCH_ROWS = 1000
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """The stage in a session that hands ``BATCH_ROWS`` documents at a time to Python."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
 def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
     """The documents with a hash of each row, in a column whose name they don't have."""
@@ -85,13 +102,13 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 
-STAGES = [
+STAGES = [(name, _in_small_batches(stage)) for name, stage in (
     ("language", identify_language),
     ("lines", drop_repeated_lines),
     ("near_duplicates", drop_near_duplicates),
     ("benchmark", drop_contaminated),
     ("encoding", encode_documents),
-]
+)]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
