@@ -87,8 +87,9 @@ def log_ratios(samples: DataFrame) -> list[float]:
     how frequent the next character is at all. Only one row for each pair that occurs
     comes to the driver.
     """
-    pairs = samples.where(F.length("value") > 1).select("is_random", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("value") - 1), lambda at: F.substring(F.col("value"), at, F.lit(2)))).alias("pair"))
+    letter = F.split("value", "")
+    pairs = samples.where(F.length("value") > 1).select("is_random", F.explode(bind(letter, lambda chars: F.transform(
+        F.sequence(F.lit(1), F.length("value") - 1), lambda at: F.concat(F.get(chars, at - 1), F.get(chars, at))))).alias("pair"))
     counts = (pairs.groupBy(F.ascii("pair").alias("a"), F.ascii(F.substring("pair", 2, 1)).alias("b"))
               .agg(F.count_if("is_random").alias("random"), F.count_if(~F.col("is_random")).alias("ordinary"))
               .where("a < 128 and b < 128").collect())
@@ -113,12 +114,12 @@ def randomness(value: Column, ratios: Sequence[float]) -> Column:
     """Mean log-likelihood ratio of a string's character pairs; above 0 it looks random."""
     table = F.split(F.lit(" ".join(f"{ratio:.4f}" for ratio in ratios)), " ").cast("array<double>")
 
-    def code(at: Column) -> Column:
-        return F.ascii(F.substring(value, at, F.lit(1)))
+    def total(codes: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0),
+                           lambda held, at: held + F.get(table, F.get(codes, at - 1) * 128 + F.get(codes, at)))
 
-    total = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0),
-                        lambda held, at: held + F.get(table, code(at) * 128 + code(at + 1)))
-    return total / (F.length(value) - 1)
+    # Split once: looking up the n-th character of a string walks there from its start.
+    return bind(F.transform(F.split(value, ""), F.ascii), total) / (F.length(value) - 1)
 
 
 def secret_spans(docs: DataFrame, ratios: Sequence[float], threshold: float = 0.5, least: int = 20,
