@@ -8,21 +8,21 @@ from tidystats.functions.text import utrim
 
 CASES = [
     # (text, num, value, flag)
-    (None, 2411.0, 2411.0, None),
-    ("7.2", 7.2, 7.2, None),
-    ("14,01", None, 14.01, None),
-    ("665.565", None, 665565.0, None),
-    ("-", None, None, "nil"),
-    (".", None, None, "unknown"),
-    ("...", None, None, "not_available"),
-    ("x", None, None, "not_applicable"),
     ("/", None, None, "not_publishable"),
-    ("", None, None, "missing"),
+    ("x", None, None, "not_applicable"),
+    (" ... ", None, None, "not_available"),
+    (".", None, None, "unknown"),
+    ("-", None, None, "nil"),
+    ("\xa0\t", None, None, "missing"),
     (None, None, None, "missing"),
-    ("   ", None, None, "missing"),
-    ("n/a", None, None, "unparsed"),
+    ("", None, None, "missing"),
+    ("keine Angabe", None, None, "unparsed"),
+    ("1.048.576", None, 1048576.0, None),
+    ("0,375", None, 0.375, None),
+    ("-18.5", -18.5, -18.5, None),
+    (None, 96.0, 96.0, None),
     ("\t-1.234,5 ", None, -1234.5, None),
-    ("7.2", None, 72.0, None),
+    ("4.8", None, 48.0, None),
     ("X", None, None, "unparsed"),
     ("..", None, None, "unparsed"),
     ("1,2,3", None, None, "unparsed"),

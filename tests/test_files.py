@@ -44,7 +44,7 @@ def test_findings_json_keeps_nulls(spark, sf001, scratch):
     assert back.collect() == jobs.headline_findings(spark, sf001).collect()
     text = open(next(os.path.join(dp, f) for dp, _, fs in os.walk(f"{out}/findings")
                      for f in fs if f.endswith(".json"))).read()
-    assert '"period"' in text
+    assert '"years"' in text
     missing = read_findings_json(spark, f"{scratch}/no-such-findings", back.schema)
     assert missing.count() == 0 and missing.columns == back.columns
 

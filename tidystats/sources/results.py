@@ -44,46 +44,33 @@ def read_result_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         raise
 
 
-# How the flat findings row nests into topics when written as JSON:
-# topic -> [(field in the file, findings column)].
+# How the flat findings row nests into topics when written as JSON: topic -> findings columns, which keep their names.
 FINDINGS_TOPICS = {
-    "period": [("first_year", "first_year"), ("last_year", "last_year")],
-    "hospitals": [("first", "hospitals_first"), ("last", "hospitals_last"),
-                  ("pct_change", "hospitals_pct_change")],
-    "beds": [("first", "beds_first"), ("last", "beds_last"), ("pct_change", "beds_pct_change")],
-    "cases": [("first", "cases_first"), ("last", "cases_last"), ("pct_change", "cases_pct_change")],
-    "avg_length_of_stay_days": [("first", "los_first"), ("last", "los_last")],
-    "bed_occupancy_pct": [("first", "occupancy_first"), ("last", "occupancy_last")],
-    "beds_per_100k": [("highest_state", "highest_region"), ("highest_value", "highest_value"),
-                      ("lowest_state", "lowest_region"), ("lowest_value", "lowest_value"),
-                      ("disparity_ratio", "disparity_ratio"), ("national_mean", "mean_rate")],
-    "nursing_staffing": [("leanest_state", "leanest_region"),
-                         ("leanest_beds_per_nurse_fte", "leanest_beds_per_nurse_fte"),
-                         ("richest_state", "richest_region"),
-                         ("richest_beds_per_nurse_fte", "richest_beds_per_nurse_fte")],
+    "years": ["first_year", "last_year"],
+    "national": ["hospitals_first", "hospitals_last", "hospitals_pct_change", "beds_first", "beds_last", "beds_pct_change",
+                 "cases_first", "cases_last", "cases_pct_change", "los_first", "los_last", "occupancy_first", "occupancy_last"],
+    "bed_rates": ["highest_region", "highest_value", "lowest_region", "lowest_value", "disparity_ratio", "mean_rate"],
+    "staffing": ["leanest_region", "leanest_beds_per_nurse_fte", "richest_region", "richest_beds_per_nurse_fte"],
 }
 
 
 def nest_findings(flat: DataFrame) -> DataFrame:
     """The flat findings row grouped into one struct per topic."""
     return flat.select(*[
-        F.struct(*[F.col(col).alias(field) for field, col in fields]).alias(topic)
-        for topic, fields in FINDINGS_TOPICS.items()])
+        F.struct(*columns).alias(topic) for topic, columns in FINDINGS_TOPICS.items()])
 
 
 def nested_findings_schema(flat_schema: T.StructType) -> T.StructType:
     """Declared schema of the nested findings file, from the flat findings schema."""
     types = {f.name: f.dataType for f in flat_schema.fields}
     return T.StructType([
-        T.StructField(topic, T.StructType([T.StructField(field, types[col])
-                                           for field, col in fields]))
-        for topic, fields in FINDINGS_TOPICS.items()])
+        T.StructField(topic, T.StructType([T.StructField(name, types[name]) for name in columns]))
+        for topic, columns in FINDINGS_TOPICS.items()])
 
 
 def flatten_findings(nested: DataFrame) -> DataFrame:
     """Nested findings back to the flat findings columns."""
-    return nested.select(*[F.col(f"{topic}.{field}").alias(col)
-                           for topic, fields in FINDINGS_TOPICS.items() for field, col in fields])
+    return nested.select(*[F.col(f"{topic}.{name}") for topic, columns in FINDINGS_TOPICS.items() for name in columns])
 
 
 def findings_json(flat: DataFrame, path: str) -> None:
