@@ -45,8 +45,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: how many of each known form, and where all of them are."""
     docs = _table(spark, tables_dir, "documents")
     ratios = secret_scan.log_ratios(secret_scan.labelled_strings(docs, rows=20_000))
-    # Checkpointed, or each column below would search the texts again.
-    found = secret_scan.secret_spans(docs, ratios).checkpoint()
+    places = F.transform("spans", lambda s: s.dropFields("value")).alias("spans")
+    # Checkpointed, or each column below would search the texts again; without the secrets themselves.
+    found = secret_scan.secret_spans(docs, ratios).select("doc_id", places).checkpoint()
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
