@@ -3,8 +3,8 @@
 Of every window of word k-grams the one with the least hash is kept as a
 fingerprint. Documents and benchmark items that share a long enough span of words
 then share a fingerprint at the same place of it, so joining the fingerprints
-misses none. Each hit is extended to the windows around it and compared word by
-word. Everything runs as DataFrame functions on the executors.
+misses none. Each hit is extended to the whole window that its fingerprint stands for,
+and the windows are compared. Everything runs as DataFrame functions on the executors.
 """
 
 from __future__ import annotations
@@ -31,11 +31,11 @@ def words_of(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lowered)
 
 
-def winnow(words: Column, span: int) -> Column:
-    """Fingerprints such that equal runs of ``span`` words share one at the same place.
+def window_marks(words: Column, span: int) -> Column:
+    """The fingerprint of every run of ``span`` words, in order.
 
-    Each holds the hash of a k-gram above the k-gram's place in the text, so
-    the least of a window is the leftmost on equal hashes.
+    It holds the hash of a k-gram above the k-gram's place in the text, so the least of
+    a window is the leftmost on equal hashes.
     """
     gram = span // 2 or 1
     window = span - gram + 1
@@ -44,7 +44,7 @@ def winnow(words: Column, span: int) -> Column:
         lambda at: F.shiftleft(F.xxhash64(F.slice(words, at, gram)), _PLACE_BITS).bitwiseOR(at.cast("long")))
     least = bind(marked, lambda held: F.transform(F.sequence(F.lit(1), F.size(held) - window + 1),
                                                   lambda at: F.array_min(F.slice(held, at, window))))
-    return F.when(F.size(words) >= span, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))
+    return F.when(F.size(words) >= span, least).otherwise(F.array().cast("array<bigint>"))
 
 
 def _hash(mark: Column) -> Column:
@@ -55,36 +55,37 @@ def _place(mark: Column) -> Column:
     return mark.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
 
 
-def _hits(marked: DataFrame, items: DataFrame, span: int) -> DataFrame:
-    """Where a fingerprint of an item occurs in a document: ``id, hit``.
+def _digest(words: Column, start: Column, span: Column) -> Column:
+    """128 bits that stand for ``span`` words; words hold no spaces."""
+    return F.unhex(F.md5(F.array_join(F.slice(words, start, span), " ")))
 
-    ``items`` is small enough to go to every executor. A hit holds the places of
-    the shared k-gram in the document (``at``) and in the item's words around it
-    (``inner``, ``around``).
+
+def _windows(items: DataFrame, span: int) -> DataFrame:
+    """Every different window of the items: ``item, span, hash, offset, digest``.
+
+    ``offset`` is how far into the window its fingerprint's k-gram begins. A word that an
+    item repeats many times gives one row.
     """
-    reach = span - (span // 2 or 1)
-    at = _place(F.col("mark"))
-    first = F.greatest(at - reach, F.lit(1))
-    marks = (items.select("item", "words", F.explode(winnow(F.col("words"), span)).alias("mark"))
-             .select("item", _hash(F.col("mark")).alias("hash"), (at - first + 1).alias("inner"),
-                     F.slice("words", first, at - first + span).alias("around")))
-    found = (marked.select("id", F.explode_outer(f"marks_{span}").alias("mark"))
-             .select("id", _hash(F.col("mark")).alias("hash"), at.alias("at")))
-    return found.join(F.broadcast(marks), "hash").select(
-        "id", F.struct("item", F.lit(span).alias("span"), "at", "inner", "around").alias("hit"))
-
-
-def _occurrences(words: Column, hit: Column) -> Column:
-    """Places in ``words`` where a whole window of the item around the hit begins."""
-    back = F.sequence(F.lit(0), hit["span"] - F.greatest(F.floor(hit["span"] / 2).cast("int"), F.lit(1)))
-    equal = F.filter(back, lambda b: (
-        (hit["at"] > b) & (hit["inner"] > b) & (hit["inner"] - b + hit["span"] - 1 <= F.size(hit["around"]))
-        & (F.slice(words, F.greatest(hit["at"] - b, F.lit(1)), hit["span"])
-           == F.slice(hit["around"], F.greatest(hit["inner"] - b, F.lit(1)), hit["span"]))))
-    return F.transform(equal, lambda b: hit["at"] - b)
-
-
-def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, block_items: int = 50_000,
+    return (items.where(F.col("window") == span)
+            .select("item", "words", F.posexplode(window_marks(F.col("words"), span)).alias("before", "mark"))
+            .select("item", F.lit(span).alias("span"), _hash(F.col("mark")).alias("hash"),
+                    (_place(F.col("mark")) - F.col("before") - 1).alias("offset"),
+                    _digest(F.col("words"), F.col("before") + 1, F.lit(span)).alias("digest")).distinct())
+
+
+def _words_in(hits: Column) -> Column:
+    """How many words lie in any of the hits."""
+    ranges = F.array_sort(F.transform(hits, lambda hit: F.struct(
+        hit["start"].alias("start"), (hit["start"] + hit["span"]).alias("end"))))
+    return F.aggregate(
+        ranges, F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
+        lambda held, range: F.struct(
+            F.greatest(held["end"], range["end"]).alias("end"),
+            (held["n"] + F.greatest(range["end"] - F.greatest(held["end"], range["start"]), F.lit(0))).alias("n")),
+        lambda held: held["n"].cast("long"))
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, block_windows: int = 1_000_000,
                   id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                   item_text_col: str = "text") -> DataFrame:
     """Words of each document inside benchmark passages: ``doc_id, n_words, n_hit, items``.
@@ -96,35 +97,36 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, block_i
     that repeat an id are counted as one document, with the words of all of
     them. Other columns are ignored.
 
-    The benchmark is sent to the executors in blocks of ``block_items`` items, each
-    block compared with all documents.
+    The windows of the benchmark, some hundred bytes each, are sent to the executors in
+    blocks of about ``block_windows``, each block compared with all documents. The time
+    for a text grows with its length and the number of items that share its passages.
     """
     texts = id_and_text(docs, id_col, text_col).withColumn("id", F.coalesce("id", F.lit(-(1 << 63))))
     items = (benchmark.select(benchmark[item_col].cast("string").alias("item"),
                               words_of(text_column(benchmark, item_text_col)).alias("words"))
              .where(F.size("words") > 0).withColumn("window", F.least(F.size("words"), F.lit(span)))
              .checkpoint())
-    windows = {row["window"]: row["n"] for row in items.groupBy("window").agg(F.count("*").alias("n")).collect()}
+    lengths = sorted(row["window"] for row in items.select("window").distinct().collect())
     marked = (texts.select("id", words_of(F.col("text")).alias("words"))
               .select("id", F.size("words").cast("long").alias("n_words"),
-                      *[winnow(F.col("words"), window).alias(f"marks_{window}") for window in windows]).checkpoint())
-    found = marked.select("id", F.lit(None).cast(
-        "struct<item:string,span:int,at:int,inner:int,around:array<string>>").alias("hit")).limit(0)
-    for window, n in sorted(windows.items()):
-        blocks = ceil(n / block_items)
+                      *[F.array_distinct(window_marks(F.col("words"), length)).alias(f"marks_{length}")
+                        for length in lengths]).checkpoint())
+    found = marked.select("id", F.lit(None).cast("struct<item:string,span:int,start:int,digest:binary>").alias("hit")).limit(0)
+    for length in lengths:
+        windows = _windows(items, length).checkpoint()
+        blocks = ceil(windows.count() / block_windows)
+        marks = (marked.select("id", F.explode(f"marks_{length}").alias("mark"))
+                 .select("id", _hash(F.col("mark")).alias("hash"), _place(F.col("mark")).alias("at")))
         for block in range(blocks):
-            some = items.where((F.col("window") == window)
-                               & (F.pmod(F.xxhash64("item", "words"), F.lit(blocks)) == block))
-            found = found.union(_hits(marked, some, window))
+            some = windows.where(F.pmod(F.xxhash64("item", "digest"), F.lit(blocks)) == block)
+            found = found.union(marks.join(F.broadcast(some), "hash").where("at > offset").select(
+                "id", F.struct("item", "span", (F.col("at") - F.col("offset")).alias("start"), "digest").alias("hit")))
     # Hits are extended in the text itself, which only documents with hits need again.
     hits = found.groupBy("id").agg(F.collect_list("hit").alias("hits"))
-    extended = texts.join(hits, "id").select("id", bind(words_of(F.col("text")), lambda words: F.transform(
-        "hits", lambda hit: F.struct(hit["item"].alias("item"), hit["span"].alias("span"),
-                                     _occurrences(words, hit).alias("starts")))).alias("hits"))
-    covered = F.flatten(F.transform("hits", lambda hit: F.flatten(F.transform(
-        hit["starts"], lambda start: F.sequence(start, start + hit["span"] - 1)))))
-    named = F.filter("hits", lambda hit: (F.size(hit["starts"]) > 0) & hit["item"].isNotNull())["item"]
-    by_doc = (extended.select("id", F.size(F.array_distinct(covered)).cast("long").alias("n_hit"), named.alias("items"))
+    extended = texts.join(hits, "id").select("id", bind(words_of(F.col("text")), lambda words: F.filter(
+        "hits", lambda hit: _digest(words, hit["start"], hit["span"]) == hit["digest"])).alias("hits"))
+    named = F.array_distinct(F.filter("hits", lambda hit: hit["item"].isNotNull())["item"])
+    by_doc = (extended.select("id", _words_in(F.col("hits")).alias("n_hit"), named.alias("items"))
               .groupBy("id").agg(F.sum("n_hit").alias("n_hit"),
                                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
     return (marked.groupBy("id").agg(F.sum("n_words").alias("n_words")).join(by_doc, "id", "left")

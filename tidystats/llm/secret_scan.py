@@ -26,6 +26,7 @@ FORMS = {
 RANDOM = "random"
 _CHARS = "A-Za-z0-9+/_=-"
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+_RUN = 512  # running sums appended to one array before the next is begun
 
 
 def runs(least: int) -> str:
@@ -33,6 +34,21 @@ def runs(least: int) -> str:
     return f"(?<![{_CHARS}])[{_CHARS}]{{{least},}}+"
 
 
+def running_sums(numbers: Column) -> Column:
+    """0 and the sum after each number.
+
+    An array is copied for each element appended to it, so the sums are held in short ones.
+    """
+    def step(held: Column, number: Column) -> Column:
+        following = F.array(F.element_at(held["last"], -1) + number)
+        full = F.size(held["last"]) >= _RUN
+        return F.struct(F.when(full, F.concat(held["done"], F.array(held["last"]))).otherwise(held["done"]).alias("done"),
+                        F.when(full, following).otherwise(F.concat(held["last"], following)).alias("last"))
+
+    return F.aggregate(numbers, F.struct(F.array().cast("array<array<int>>").alias("done"), F.array(F.lit(0)).alias("last")),
+                       step, lambda held: F.flatten(F.concat(held["done"], F.array(held["last"]))))
+
+
 def spans(text: Column, kind: str, rank: int, pattern: str, least: int = 0, group: int = 0) -> Column:
     """Leftmost matches, one after another, as structs ``start, rank, end, kind, value``.
 
@@ -44,15 +60,24 @@ def spans(text: Column, kind: str, rank: int, pattern: str, least: int = 0, grou
     steps = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(whole)).alias("gap"),
                          whole.alias("match"), values.alias("value"))
 
-    def step(found: Column, match: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(match["gap"])
-        return F.concat(found, F.array(F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match["match"])).alias("end"),
-            F.lit(kind).alias("kind"), match["value"].alias("value"))).cast(_SPANS))
+    def placed(found: Column) -> Column:
+        sizes = F.transform(found, lambda m: F.length(m["gap"]) + F.length(m["match"]))
+        return bind(running_sums(sizes), lambda ends: F.transform(found, lambda m, i: F.struct(
+            (F.get(ends, i) + F.length(m["gap"])).alias("start"), F.lit(rank).alias("rank"), F.get(ends, i + 1).alias("end"),
+            F.lit(kind).alias("kind"), m["value"].alias("value"))))
+
+    return F.when(text.rlike(pattern), F.filter(bind(steps, placed), lambda s: F.length(s["value"]) >= least)).otherwise(
+        F.array().cast(_SPANS))
 
-    none = F.array().cast(_SPANS)
-    return F.when(text.rlike(pattern), F.filter(F.aggregate(steps, none, step),
-                                                lambda s: F.length(s["value"]) >= least)).otherwise(none)
+
+def overlaps(span: Column, others: Column) -> Column:
+    """Whether a span overlaps any of ``others``, which are in order and apart from each other."""
+    # Halving steps find how many of the others end before the span begins.
+    steps = F.sequence(F.floor(F.log2(F.size(others))).cast("int"), F.lit(0), F.lit(-1))
+    before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        F.get(others, n + F.call_function("shiftleft", F.lit(1), step) - 1)["end"] <= span["start"],
+        n + F.call_function("shiftleft", F.lit(1), step)).otherwise(n))
+    return (F.size(others) > 0) & F.coalesce(F.get(others, before)["start"] < span["end"], F.lit(False))
 
 
 def known_spans(text: Column) -> Column:
@@ -132,10 +157,15 @@ def secret_spans(docs: DataFrame, ratios: Sequence[float], threshold: float = 0.
     rows each give a row; other columns are ignored.
     """
     rows = id_and_text(docs, id_col, text_col)
+
     def with_runs(known: Column) -> Column:
-        added = F.filter(spans(F.col("text"), RANDOM, len(FORMS), runs(least)), lambda run: ~F.exists(
-            known, lambda s: (s["start"] < run["end"]) & (run["start"] < s["end"]))
-            & (randomness(run["value"], ratios) > threshold))
-        return F.array_sort(F.concat(known, added))
+        def apart(found: Column, kind: str) -> Column:
+            return bind(F.filter(known, lambda s: s["kind"] == kind),
+                        lambda others: F.filter(found, lambda run: ~overlaps(run, others)))
+
+        added = spans(F.col("text"), RANDOM, len(FORMS), runs(least))
+        for kind in FORMS:
+            added = apart(added, kind)
+        return F.array_sort(F.concat(known, F.filter(added, lambda run: randomness(run["value"], ratios) > threshold)))
 
     return rows.select(F.col("id").alias("doc_id"), bind(known_spans(F.col("text")), with_runs).alias("spans"))
