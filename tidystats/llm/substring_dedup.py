@@ -1,8 +1,10 @@
 """Removal of long byte strings that occur more than once.
 
 Equal strings have the same least hash among their short byte grams. So texts are
-cut into stretches with the same least hash, and only stretches whose hash a Bloom
-filter has seen twice go on, equal ones as one. Stretches with one hash meet in one
+cut into stretches with the same least hash. On one side of its least gram, at least
+half of the rest of a string follows: a stretch only goes on if a Bloom filter has seen
+the gram twice with that much on the same side. Equal stretches go on as one.
+Stretches with one hash meet in one
 block of text, for which the Burrows-Wheeler transform is built. Backward extension
 of string intervals, breadth first, gives the common prefixes of neighbouring
 suffixes by increasing length. It stops at the wanted length: neighbours without a
@@ -31,9 +33,8 @@ _END = 0xFF  # never in UTF-8, so it can end a stretch
 _LONGEST = 4096  # starts in one stretch
 
 
-def _grams(raw: bytes, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` bytes, a power of two, from the hashes of its halves."""
-    hashes, done = np.frombuffer(raw, np.uint8).astype(np.uint64), 1
+def _longer(hashes: np.ndarray, done: int, size: int) -> np.ndarray:
+    """Hashes of runs of ``size`` bytes from those of ``done`` bytes, both powers of two."""
     while done < size:
         joined = hashes[:-done] * np.uint64(0x9E3779B97F4A7C15)
         joined += hashes[done:]
@@ -41,6 +42,11 @@ def _grams(raw: bytes, size: int) -> np.ndarray:
     return hashes
 
 
+def _grams(raw: bytes, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` bytes, a power of two, from the hashes of its halves."""
+    return _longer(np.frombuffer(raw, np.uint8).astype(np.uint64), 1, size)
+
+
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     """The least or greatest of each ``width`` neighbouring values."""
     done = 1
@@ -50,14 +56,16 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def stretches(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def stretches(raw: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings of ``length`` bytes with the same least gram hash.
 
-    Gives the first and the last start (exclusive) of each run, its hash, and the
-    hashes of all places where a gram is the least of some string.
+    Gives the first and the last start (exclusive) of each run and its hash. Then, for
+    all places where a gram is the least of some string, the hashes of the gram with the
+    bytes on either side of it, and that of the gram alone. Equal strings at two places
+    share one of these sides.
     """
     if len(raw) < length:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 3
     size = 1 << max(0, length.bit_length() - 3)
     hashes, width = _grams(raw, size), length - size + 1
     least = _sliding(np.minimum, hashes, width)
@@ -65,27 +73,40 @@ def stretches(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     if len(least) > _LONGEST:
         starts = np.union1d(starts, np.arange(0, len(least), _LONGEST))
     beyond = np.zeros(width - 1, np.uint64)
-    chosen = hashes == _sliding(np.maximum, np.concatenate([beyond, least, beyond]), width)
-    return starts, np.append(starts[1:], len(least)), least[starts], hashes[chosen]
+    chosen = np.flatnonzero(hashes == _sliding(np.maximum, np.concatenate([beyond, least, beyond]), width))
+    # Of the other bytes of a string, at least half stand before its least gram or after it.
+    half = width // 2
+    side, part = half + size, 1 << (half + size).bit_length() - 1
+    before, after = chosen[chosen >= half], chosen[chosen + side <= len(raw)]
+    first, parts = np.concatenate([before - half, after]), _longer(hashes, size, part)
+    sides = parts[first] * np.uint64(0x9E3779B97F4A7C15) ^ parts[first + side - part]
+    sides[len(before):] ^= np.uint64(1)
+    return starts, np.append(starts[1:], len(least)), least[starts], sides, hashes[np.concatenate([before, after])]
 
 
 def _suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes, ordered by their first ``depth`` bytes at least."""
+    """Starts of all suffixes, ordered by their first ``depth`` bytes at least.
+
+    A suffix is sorted as one number: the ranks of its first and its second part, then
+    its start. For this, ``text`` must be shorter than 2 MB.
+    """
     n = len(text)
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
+    bits = np.uint64(n.bit_length())
+    sorted_to = (64 - n.bit_length()) // 8
+    padded = np.concatenate([text, np.zeros(sorted_to, np.uint8)]).astype(np.uint64)
     key = np.zeros(n, np.uint64)
-    for i in range(8):
+    for i in range(sorted_to):
         key = key << np.uint64(8) | padded[i:i + n]
-    sorted_to = 8
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        ranks = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        ordered = np.sort(key << bits | np.arange(n, dtype=np.uint64))
+        order = (ordered & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int32)
+        ordered >>= bits
+        ranks = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]), dtype=np.uint64)
         if sorted_to >= depth or ranks[-1] == n:
             return order
         rank = np.zeros(n + sorted_to, np.uint64)
         rank[order] = ranks
-        key = rank[:n] << np.uint64(32) | rank[sorted_to:]
+        key = rank[:n] << bits | rank[sorted_to:]
         sorted_to *= 2
 
 
@@ -97,26 +118,26 @@ def repeated_starts(text: np.ndarray, length: int) -> np.ndarray:
     n = len(text)
     order = _suffix_order(text, length)
     before = text[order - 1]  # the Burrows-Wheeler transform
-    by_char = np.argsort(before, kind="stable")
-    back = np.empty(n, np.int64)
-    back[by_char] = np.arange(n)
+    by_char = np.argsort(before, kind="stable").astype(np.int32)
+    back = np.empty(n, np.int32)
+    back[by_char] = np.arange(n, dtype=np.int32)
     same = before[by_char[1:]] == before[by_char[:-1]]
-    previous, following = np.full(n, -1), np.full(n, n)
+    previous, following = np.full(n, -1, np.int32), np.full(n, n, np.int32)
     previous[by_char[1:][same]] = by_char[:-1][same]
     following[by_char[:-1][same]] = by_char[1:][same]
     # Whether the common prefix of the suffixes i - 1 and i is still unknown.
     unknown = np.ones(n + 1, bool)
     unknown[[0, n]] = False
-    low, high = np.array([0]), np.array([n])
+    low, high = np.array([0], np.int32), np.array([n], np.int32)
     for _ in range(length):
         sizes = high - low
-        ends = np.cumsum(sizes)
-        place = np.arange(ends[-1]) + np.repeat(low - ends + sizes, sizes)
+        ends = np.cumsum(sizes, dtype=np.int32)
+        place = np.arange(ends[-1], dtype=np.int32) + np.repeat(low - ends + sizes, sizes)
         place_low, place_high = np.repeat(low, sizes), np.repeat(high, sizes)
         inside = before[place] != _END
         # Extended by a character, an interval goes from its first to its last occurrence.
         low = np.sort(back[place[inside & (previous[place] < place_low)]])
-        high = np.sort(back[place[inside & (following[place] >= place_high)]]) + 1
+        high = np.sort(back[place[inside & (following[place] >= place_high)]]) + np.int32(1)
         new = unknown[high]
         low, high = low[new], high[new]
         unknown[high] = False
@@ -178,9 +199,12 @@ def dedup_substrings(docs: DataFrame, length: int = 200, filter_bits: int = 1 <<
     counts as empty. Repeated rows repeat each other's text, so both lose it.
     Other columns are ignored.
 
-    ``filter_bits`` fixes the size of the Bloom filters. Beyond some ten bits for
-    each hundred bytes of text, more stretches are compared than needed.
+    ``filter_bits`` fixes the size of the Bloom filters. With fewer than some twenty bits
+    for each hundred bytes of text, more stretches are compared than needed.
+    ``block_bytes`` is the text compared at a time, half a megabyte at most.
     """
+    if block_bytes > 1 << 19:
+        raise ValueError("block_bytes must not exceed 524288")
     rows = id_and_text(docs, id_col, text_col).select(
         F.coalesce("id", F.lit(-(1 << 63))).alias("id"), "text", F.xxhash64("text").alias("version"))
 
@@ -193,8 +217,8 @@ def dedup_substrings(docs: DataFrame, length: int = 200, filter_bits: int = 1 <<
         out: list[tuple] = []
         for row, version, raw in zip(part["id"].to_pylist(), part["version"].to_pylist(),
                                      part["text"].cast(pa.binary()).to_pylist(), strict=True):
-            starts, ends, own, _ = stretches(raw, length)
-            kept = suspects(seen_twice.value, own)
+            starts, ends, own, sides, grams = stretches(raw, length)
+            kept = np.isin(own, grams[suspects(seen_twice.value, sides)])
             for start, end, value in zip(starts[kept].tolist(), ends[kept].tolist(), own[kept].view(np.int64).tolist(),
                                          strict=True):
                 stretch = raw[start:end + length - 1]
