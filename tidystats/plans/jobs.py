@@ -295,8 +295,11 @@ def series_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Change of every series against the year before."""
-    obs = _obs(spark, tables_dir).filter(F.col("year").isNotNull())
+    """Change of every series against the year before.
+
+    Rows are moved once, to their series; the years are summed up and compared there.
+    """
+    obs = _obs(spark, tables_dir).filter(F.col("year").isNotNull()).select(*SERIES_KEY, "year", "value").repartition(*SERIES_KEY)
     per_year = obs.groupBy(*SERIES_KEY, "year").agg(F.max("value").alias("value"))
     w = Window.partitionBy(*SERIES_KEY).orderBy("year")
     prev_year = F.lag("year").over(w)
