@@ -17,3 +17,7 @@ def moves(df):
 def test_years_are_compared_where_they_are_summed_up(spark, tmp_path):
     spark.createDataFrame([], OBSERVATIONS).write.parquet(f"{tmp_path}/observations.parquet")
     assert len(moves(jobs.year_over_year(spark, str(tmp_path)))) == 1
+
+
+def test_editions_are_compared_where_they_are_summed_up(spark):
+    assert len(moves(edition_revisions(spark.createDataFrame([], OBSERVATIONS), spark.createDataFrame([], RELEASES)))) == 1

@@ -112,12 +112,12 @@ def edition_revisions(facts: DataFrame, releases: DataFrame,
                       key: Sequence[str] = FACT_KEY) -> DataFrame:
     """Per fact key and edition: the value, the previous edition's value and the revision.
 
-    Rows of workbooks missing from the catalogue are ignored. The window runs
-    per fact key over its editions only, a group bounded by the number of
-    editions.
+    Rows of workbooks missing from the catalogue are ignored. Rows are moved once, to
+    their fact key. The window runs per fact key over its editions only, a group
+    bounded by the number of editions.
     """
     editions = source_editions(releases)
-    tagged = facts.join(editions, on="source_path", how="inner")
+    tagged = facts.join(editions, on="source_path", how="inner").select(*key, "edition", "value").repartition(*key)
     per_edition = tagged.groupBy(*key, "edition").agg(F.max("value").alias("value"))
     w = Window.partitionBy(*key).orderBy("edition")
     with_prev = per_edition.select(
