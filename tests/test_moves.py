@@ -1,5 +1,6 @@
 """How often, and how, rows move between tasks: read from the plans of small tables made up for the tests."""
 
+from tidystats.operators.quality import repeated_rows
 from tidystats.operators.versions import edition_revisions
 from tidystats.plans import jobs
 from tidystats.schemas import OBSERVATIONS, RELEASES
@@ -21,3 +22,10 @@ def test_years_are_compared_where_they_are_summed_up(spark, tmp_path):
 
 def test_editions_are_compared_where_they_are_summed_up(spark):
     assert len(moves(edition_revisions(spark.createDataFrame([], OBSERVATIONS), spark.createDataFrame([], RELEASES)))) == 1
+
+
+def test_copies_are_found_without_moving_their_texts(spark):
+    rows = spark.createDataFrame([("s", "a", None), ("s", None, "a"), ("s", "a", None), ("t", "ab", "c"), ("t", "a", "bc")], "source string, x string, y string")
+    found = repeated_rows(rows, ["source", "x", "y"], ["source"], "groups", "extra")
+    assert [tuple(row) for row in found.collect()] == [("s", 1, 1)]
+    assert not any("hashpartitioning(" in line and "x#" in line for line in plan(found).splitlines())
