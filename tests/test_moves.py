@@ -1,6 +1,6 @@
 """How often, and how, rows move between tasks: read from the plans of small tables made up for the tests."""
 
-from tidystats.operators.quality import repeated_rows
+from tidystats.operators.quality import conflicting_facts, repeated_rows
 from tidystats.operators.versions import edition_revisions
 from tidystats.plans import jobs
 from tidystats.schemas import OBSERVATIONS, RELEASES
@@ -29,3 +29,7 @@ def test_copies_are_found_without_moving_their_texts(spark):
     found = repeated_rows(rows, ["source", "x", "y"], ["source"], "groups", "extra")
     assert [tuple(row) for row in found.collect()] == [("s", 1, 1)]
     assert not any("hashpartitioning(" in line and "x#" in line for line in plan(found).splitlines())
+
+
+def test_conflicts_are_counted_where_they_are_found(spark):
+    assert len(moves(conflicting_facts(spark.createDataFrame([], OBSERVATIONS)))) == 1
