@@ -1,7 +1,7 @@
 """How often, and how, rows move between tasks: read from the plans of small tables made up for the tests."""
 
 from tidystats.operators.quality import conflicting_facts, repeated_rows
-from tidystats.operators.versions import edition_revisions
+from tidystats.operators.versions import current_facts, edition_revisions
 from tidystats.plans import jobs
 from tidystats.schemas import OBSERVATIONS, RELEASES
 
@@ -33,3 +33,9 @@ def test_copies_are_found_without_moving_their_texts(spark):
 
 def test_conflicts_are_counted_where_they_are_found(spark):
     assert len(moves(conflicting_facts(spark.createDataFrame([], OBSERVATIONS)))) == 1
+
+
+def test_facts_are_not_sorted_before_they_are_moved(spark):
+    published = spark.createDataFrame([], "source_path string, published_at timestamp")
+    before = plan(current_facts(spark.createDataFrame([], OBSERVATIONS), published)).split("Exchange hashpartitioning(table_code", 1)[1]
+    assert "SortAggregate" not in before

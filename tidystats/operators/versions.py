@@ -6,9 +6,9 @@ gives each workbook an edition and a publication time; these operators pick
 the current statement of every fact, compare editions and clean the
 catalogue.
 
-Winners are chosen with ``max`` over an ordering struct, an aggregate that is
-combined map-side, instead of ranking every version with a window: a fact key
-restated by many releases never needs its versions in one task.
+Winners are chosen with ``max`` over an ordering struct instead of ranking every
+version with a window. Rows are moved to their fact key first: combining them
+before would sort each input split whole, and most facts have few versions.
 """
 
 from __future__ import annotations
@@ -64,16 +64,18 @@ def release_arrivals(releases: DataFrame, late_days: float = 30.0) -> DataFrame:
 
 
 def current_facts(facts: DataFrame, published: DataFrame,
-                  key: Sequence[str] = FACT_KEY) -> DataFrame:
+                  key: Sequence[str] = FACT_KEY, dealt_by: Sequence[str] | None = None) -> DataFrame:
     """The current statement of every fact key.
 
     The statement comes from the workbook with the latest publication time
     (unlisted workbooks lose to any listed one; ties go to the greatest path);
     within it the largest value wins (NULL lowest), then the smallest row
     number. ``published`` is ``(source_path, published_at)`` with one row per
-    path. Facts that no newer release restates keep their only version.
+    path. Facts that no newer release restates keep their only version. Rows are
+    dealt over tasks by ``dealt_by``, some columns of the key (default: all).
     """
-    tagged = facts.join(published, on="source_path", how="left")
+    tagged = (facts.join(published, on="source_path", how="left")
+              .select(*key, "published_at", "source_path", "value", "value_flag", "row_no").repartition(*(dealt_by or key)))
     order = F.struct(
         F.col("published_at"),
         F.col("source_path"),
