@@ -3,6 +3,7 @@
 from tidystats.operators.quality import conflicting_facts, repeated_rows
 from tidystats.operators.versions import current_facts, edition_revisions
 from tidystats.plans import jobs
+from tidystats.plans.merge import facts_by_table
 from tidystats.schemas import OBSERVATIONS, RELEASES
 
 
@@ -39,3 +40,8 @@ def test_facts_are_not_sorted_before_they_are_moved(spark):
     published = spark.createDataFrame([], "source_path string, published_at timestamp")
     before = plan(current_facts(spark.createDataFrame([], OBSERVATIONS), published)).split("Exchange hashpartitioning(table_code", 1)[1]
     assert "SortAggregate" not in before
+
+
+def test_merged_facts_are_moved_once_to_be_stored(spark):
+    published = spark.createDataFrame([], "source_path string, published_at timestamp")
+    assert len(moves(facts_by_table(spark.createDataFrame([], OBSERVATIONS), published))) == 1

@@ -23,7 +23,7 @@ from tidystats.operators.relate import attribute_lookup, measure_pivot, member_f
 from tidystats.plans import reports as R
 from tidystats.plans.etl import etl, merge_into_store, stored_facts
 from tidystats.plans.export import analysis_export as export
-from tidystats.plans.merge import CURRENT_FACTS, merge_facts
+from tidystats.plans.merge import CURRENT_FACTS, facts_by_table, merge_facts
 from tidystats.plans.provenance import figure_sources
 from tidystats.plans.spec import ARCHIVE, ARCHIVE_SHEET_PREFIX, ReportSpec
 from tidystats.schemas import OBSERVATIONS, REGIONS, SERIES_KEY
@@ -777,6 +777,5 @@ def versioned_fact_merge(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Merge the arrived workbooks into the stored current facts as a new version; what changed per table code."""
     published = V.source_published(read_table(spark, tables_dir, "releases"))
     store = VersionedStore(spark, out_dir or work_dir(spark, "versioned_fact_merge"), CURRENT_FACTS)
-    current = V.current_facts(_obs(spark, tables_dir), published)
-    store.append(current.hint("rebalance", F.col("table_code")))
+    store.append(facts_by_table(_obs(spark, tables_dir), published))
     return merge_facts(store, I.tidy_observations(_sheet_rows(spark, tables_dir), prefix), published)
