@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tidystats.operators.labels import fold_text, repair_labels
+from tidystats.operators.labels import close_texts, fold_text, repair_labels
 from tidystats.operators.quality import implausible_values
 from tidystats.operators.versions import source_published
 from tidystats.plans import jobs
@@ -47,6 +47,15 @@ def test_labels_equal_a_comparison_with_every_candidate(spark):
     assert {row["label"]: tuple(row)[1:] for row in got.collect()} == want
 
 
+def test_variants_of_labels_are_never_broadcast(spark, capsys):
+    texts = spark.range(9).select(F.concat(F.lit("kreis "), F.col("id").cast("string")).alias("text"))
+    found = close_texts(texts, texts.withColumnRenamed("text", "candidate"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [variant" in plan and "BroadcastHashJoin [variant" not in plan
+    assert found.count() == 81
+
+
 OBS = ("table_code string, region string, dimension_1 string, dimension_2 string, measure string, year int, unit string, "
        "value double, source_path string, row_no int")
 

@@ -32,33 +32,36 @@ def _folded(texts: pd.Series) -> pd.Series:
     return texts.map(fold_text)
 
 
-def _shortened(text: Column) -> Column:
-    """The text and every text with one character less."""
-    each = F.transform(F.sequence(F.lit(1), F.length(text)),
-                       lambda i: F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, F.length(text))))
-    return F.array_union(F.array(text), F.when(F.length(text) > 0, each).otherwise(F.array().cast("array<string>")))
+def _without(text: Column, position: Column) -> Column:
+    """The text without the character at a position counted from 1; at 0 the whole text."""
+    return F.concat(text.substr(F.lit(1), position - 1), text.substr(position + 1, F.length(text)))
 
 
 def _variants(texts: DataFrame, column: str) -> DataFrame:
-    """Hashes of all variants of the distinct texts in ``column`` with up to two characters left out."""
-    shorter = texts.select(column).distinct()
-    once = shorter.select(column, F.explode(_shortened(F.col(column))).alias("once"))
-    twice = once.select(column, F.explode(_shortened(F.col("once"))).alias("variant"))
-    return twice.select(column, F.xxhash64("variant").alias("variant")).distinct()
+    """Hashes of all variants of the texts in ``column`` with up to two characters left out.
+
+    The second character lies before the first, so each pair is left out once. A few texts have
+    very many variants, so they are dealt over all tasks first.
+    """
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = texts.select(column).repartition(tasks).select(column, F.explode(F.sequence(F.lit(0), F.length(column))).alias("i"))
+    second = first.select(column, "i", F.explode(F.sequence(F.lit(0), F.greatest(F.col("i") - 1, F.lit(0)))).alias("j"))
+    return second.select(column, F.xxhash64(_without(_without(F.col(column), F.col("i")), F.col("j"))).alias("variant"))
 
 
 def close_texts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Pairs of texts within ``MAX_DISTANCE`` edits: ``text, candidate, distance``.
 
-    ``left`` has a column ``text``, ``right`` a column ``candidate``. A text whose length no
-    candidate comes near is left out before variants are built, so very long
-    texts cost nothing.
+    ``left`` has distinct texts in a column ``text``, ``right`` in a column ``candidate``. A text whose
+    length no candidate comes near is left out before variants are built, so very long
+    texts cost nothing. The variants are sorted and merged: Spark takes them for as
+    small as their texts and would otherwise broadcast them, held whole by every executor.
     """
     lengths = right.select(F.explode(F.sequence(F.length("candidate") - MAX_DISTANCE, F.length("candidate") + MAX_DISTANCE)).alias("n")).distinct()
     near = left.withColumn("n", F.length("text")).join(lengths, "n", "left_semi")
-    pairs = _variants(near, "text").join(_variants(right, "candidate"), "variant").select("text", "candidate").distinct()
-    return (pairs.withColumn("distance", F.levenshtein("text", "candidate"))
-            .where(F.col("distance") <= MAX_DISTANCE))
+    pairs = _variants(near, "text").hint("merge").join(_variants(right, "candidate"), "variant")
+    return (pairs.select("text", "candidate", F.levenshtein("text", "candidate", MAX_DISTANCE).alias("distance"))
+            .where(F.col("distance") >= 0).distinct())
 
 
 def repair_labels(labels: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -69,12 +72,16 @@ def repair_labels(labels: DataFrame, candidates: DataFrame) -> DataFrame:
     label without any has distance NULL and ``n_candidates`` 0.
     """
     wanted = labels.withColumn("text", _folded("label"))
-    known = candidates.select("region", "code", _folded("region").alias("candidate"))
-    per_text = close_texts(wanted, known).join(known, "candidate").groupBy("text", "distance").agg(
-        F.count(F.lit(1)).alias("n_candidates"), F.max(F.struct("region", "code")).alias("only"))
+    known = (candidates.select("region", "code", _folded("region").alias("candidate")).groupBy("candidate")
+             .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("region", "code")).alias("only")))
+    # Most labels differ from their region in case or punctuation only; equal texts need no variants.
+    texts = wanted.select("text").distinct().join(known, F.col("text") == F.col("candidate"), "left")
+    same = texts.where("candidate is not null").select("text", F.struct(F.lit(0).alias("distance"), F.col("n").alias("n_candidates"), "only").alias("near"))
+    pairs = close_texts(texts.where("candidate is null").select("text"), known.select("candidate")).join(known, "candidate")
+    per_text = pairs.groupBy("text", "distance").agg(F.sum("n").alias("n_candidates"), F.max("only").alias("only"))
     nearest = per_text.groupBy("text").agg(F.min(F.struct("distance", "n_candidates", "only")).alias("near"))
     single = F.when(F.col("near.n_candidates") == 1, F.col("near.only"))
-    return wanted.join(nearest, "text", "left").select(
+    return wanted.join(same.unionByName(nearest), "text", "left").select(
         *labels.columns, F.col("near.distance").alias("distance"),
         F.coalesce("near.n_candidates", F.lit(0)).cast("long").alias("n_candidates"),
         single["region"].alias("region"), single["code"].alias("code"))
