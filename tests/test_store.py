@@ -74,6 +74,20 @@ def test_large_partitions_keep_several_files(spark, store):
     assert store.compact(file_bytes=size // 3) == store.version()
 
 
+def test_each_merged_file_has_a_task_of_its_own(spark, store, monkeypatch):
+    for part in range(2):
+        store.append(spark.range(400).select(F.concat(F.lit("t"), F.col("id") % 20).alias("table_code"), F.col("id").cast("int"), F.lit(str(part)).alias("name")))
+    write, dealt = store._write, []
+
+    def watched(moved):
+        dealt.extend(moved.groupBy(F.spark_partition_id()).agg(F.count_distinct("table_code"), F.count(F.lit(1))).collect())
+        return write(moved)
+
+    monkeypatch.setattr(store, "_write", watched)
+    store.compact()
+    assert sorted(tuple(row)[1:] for row in dealt) == [(1, 40)] * 20
+
+
 def test_two_changes_at_once(spark, store):
     store.append(rows(spark, ("a", 1, None)))
     with pytest.raises(ConcurrentChange):

@@ -12,6 +12,7 @@ owner of the store to remove, when nobody reads them any more.
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,9 @@ class VersionedStore:
         if not wanted:
             return base
         rows = self.read(base).where(F.col(self.partition).isin(list(wanted)))
-        n_files = F.coalesce(*[F.when(F.col(self.partition) == key, n) for key, n in wanted.items() if n > 1], F.lit(1))
+        # Every file has a task of its own. Dealt by a hash, several could fall to one task.
+        first = dict(zip(wanted, accumulate(wanted.values(), initial=0)))
+        task = F.create_map(*[F.lit(x) for pair in first.items() for x in pair])[F.col(self.partition)]
+        n_files = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair])[F.col(self.partition)]
         piece = F.pmod(F.xxhash64(*self.schema.names), n_files)
-        return self.replace(rows.repartition(sum(wanted.values()), self.partition, piece), list(wanted))
+        return self.replace(rows.repartitionById(sum(wanted.values()), (task + piece).cast("int")), list(wanted))
